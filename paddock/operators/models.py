@@ -76,12 +76,13 @@ def _estimator(member: str, settings: MemberSettings, plan: TrainingPlan,
     strategy = "all" if frac >= 1.0 else f"{frac:.6f}"
     gbt = GBTClassifier(
         featuresCol=vec, labelCol="__label", weightCol="__w",
-        predictionCol=f"__pred_{member}", rawPredictionCol=f"__raw_{member}", probabilityCol=prob,
+        predictionCol=f"__pred_{member}",
         maxIter=plan.trees(settings.trees), maxDepth=settings.depth, stepSize=settings.step,
         subsamplingRate=settings.row_sampling, featureSubsetStrategy=strategy,
         minInstancesPerNode=max(1, int(round(settings.min_node))), lossType="logistic",
         seed=settings.seed,
     )
+    gbt.setRawPredictionCol(f"__raw_{member}").setProbabilityCol(prob)
     assembler = VectorAssembler(inputCols=list(features), outputCol=vec, handleInvalid="keep")
     return Pipeline(stages=[assembler, gbt])
 

@@ -109,7 +109,7 @@ def race_replay(top5: DataFrame, accuracy: DataFrame, rules: Rules = DEFAULT_RUL
     )
     empty = F.array().cast("array<string>")
     return (
-        accuracy.join(ordered("actual", "actual_podium"), RACE, "left")
+        accuracy.drop("hits").join(ordered("actual", "actual_podium"), RACE, "left")
         .join(ordered("predicted", "predicted_podium"), RACE, "left")
         .join(hits, RACE, "left")
         .join(misses, RACE, "left")

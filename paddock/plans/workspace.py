@@ -51,16 +51,16 @@ RUN_LOG = T.StructType([
 
 def training_plan(spark: SparkSession) -> TrainingPlan:
     """The search budget: ``spark.paddock.train.*`` settings, else a small
-    budget (4 trials, at most 30 trees a fit) suited to interactive runs.
+    budget (2 trials, at most 20 trees a fit) suited to interactive runs.
     ``TrainingPlan()`` is the full search."""
     def conf(key, default):
         value = spark.conf.get(key, None)
         return default if value in (None, "") else value
 
-    cap = conf(PLAN_TREES_CAP, "30")
+    cap = conf(PLAN_TREES_CAP, "20")
     return TrainingPlan(
         folds=5,
-        trials=int(conf(PLAN_TRIALS, "4")),
+        trials=int(conf(PLAN_TRIALS, "2")),
         trees_cap=None if str(cap).lower() in ("none", "0") else int(cap),
         parallelism=int(conf(PLAN_PARALLELISM, "8")),
     )
@@ -91,10 +91,20 @@ class Workspace:
             ingest.data_quality(frame).write.mode("overwrite").parquet(self.store.path("data_quality"))
         finally:
             frame.unpersist()
+        self._mark("entries")
         return self.store.read_entries()
 
+    def _mark(self, name: str) -> None:
+        """Record that a stored table is complete (written after the table)."""
+        self.spark.createDataFrame([(name,)], "table string").write.mode("overwrite") \
+            .parquet(self.store.path(f"_built/{name}"))
+
+    def _built(self, name: str) -> bool:
+        return self.store.exists(f"_built/{name}/_SUCCESS")
+
     def entries(self) -> DataFrame:
-        if not self.store.exists("entries/_SUCCESS"):
+        """The stored entries, built on first use."""
+        if not self._built("entries"):
             return self.build_entries()
         return self.store.read_entries()
 
@@ -104,6 +114,7 @@ class Workspace:
         wx = self.raw.weather if weather else None
         rows = feat.build_features(self.entries(), self.raw.circuits, wx, features, self.rules)
         out = self.store.write_table(name, rows)
+        self._mark(name)
         self.log_run("features", features=list(features),
                      feature_types={f: t for f, t in out.dtypes if f in features},
                      num_samples=out.count())
@@ -111,7 +122,7 @@ class Workspace:
 
     def features(self, weather: bool = False) -> DataFrame:
         name = "features_weather" if weather else "features"
-        if not self.store.exists(f"{name}/_SUCCESS"):
+        if not self._built(name):
             return self.build_features(weather)
         return self.store.read_table(name)
 
