@@ -14,19 +14,31 @@ from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 TABLES = ("laps", "session_results", "weather", "calendar", "circuits", "grids", "entry_feed")
 
 
+# The regular tables, and a small copy with nulls, repeated rows and repeated keys.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} is not in the test data folder")
+    return path
+
+
 @pytest.fixture(scope="module")
-def duck(sf_dir):
+def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(statements()))
-def test_query_matches_reference_sql(name, spark, sf_dir, duck):
-    got_df = getattr(queries, name)(spark, sf_dir)
+def test_query_matches_reference_sql(name, spark, folder, duck):
+    got_df = getattr(queries, name)(spark, folder)
     columns = got_df.columns
     got = rows_of_spark(got_df, columns)
     want = rows_of_duckdb(duck, statements()[name], columns)
