@@ -2,7 +2,7 @@
 
 The raw laps are the largest input.  They are scanned once, narrowed to the
 columns used, and hash-partitioned by race and driver; both aggregation
-levels (per lap, to fold re-sent copies, then per driver and session) and the
+levels (per lap, to fold re-sent copies, then per race and driver) and the
 join to the session results then reuse that one partitioning, so the laps
 cross the network once.
 """
@@ -25,12 +25,14 @@ DRIVER_IN_RACE = RACE + ["driver_number"]
 SESSIONS = ("R", "Q", "S")
 
 
-def lap_session_stats(laps: DataFrame) -> DataFrame:
-    """One row per race, driver and session of the laps.
+def lap_driver_stats(laps: DataFrame) -> DataFrame:
+    """One row per race and driver with race (R) and qualifying (Q) lap
+    figures, from a single scan and a single shuffle of the laps.
 
-    ``best_lap_ms`` is the shortest timed lap; ``laps`` and ``pit_stops``
-    count distinct lap numbers (a re-sent copy of a lap counts once);
-    ``repeated_rows`` counts the copies beyond the first.
+    ``r_best_ms``/``q_best_ms`` are the shortest timed laps; ``r_laps``,
+    ``q_laps`` and ``r_pit_stops`` count distinct lap numbers (a re-sent copy
+    of a lap counts once); ``repeated_rows`` counts copies beyond the first
+    over all sessions.
     """
     per_lap = (
         laps.select(*DRIVER_IN_RACE, "session", "lap_number", "lap_time_ms", "pit_out_ms")
@@ -42,22 +44,25 @@ def lap_session_stats(laps: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("copies"),
         )
     )
-    return per_lap.groupBy(*DRIVER_IN_RACE, "session").agg(
-        F.min("lap_ms").alias("best_lap_ms"),
-        F.sum("pit_out").cast("int").alias("pit_stops"),
-        F.count(F.lit(1)).cast("int").alias("laps"),
+    race, quali = F.col("session") == "R", F.col("session") == "Q"
+    return per_lap.groupBy(*DRIVER_IN_RACE).agg(
+        F.min(F.when(race, F.col("lap_ms"))).alias("r_best_ms"),
+        F.coalesce(F.sum(F.when(race, F.col("pit_out"))), F.lit(0)).cast("int").alias("r_pit_stops"),
+        F.count_if(race).cast("int").alias("r_laps"),
+        F.min(F.when(quali, F.col("lap_ms"))).alias("q_best_ms"),
+        F.count_if(quali).cast("int").alias("q_laps"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
     )
 
 
 def lap_stats(laps: DataFrame) -> DataFrame:
     """Fastest race lap, pit stops and laps per driver and race (session R)."""
-    stats = lap_session_stats(laps.where(F.col("session") == "R"))
+    stats = lap_driver_stats(laps.where(F.col("session") == "R"))
     return stats.select(
         *DRIVER_IN_RACE,
-        (F.col("best_lap_ms") / F.lit(1000.0)).alias("fastest_lap_s"),
-        "pit_stops",
-        "laps",
+        (F.col("r_best_ms") / F.lit(1000.0)).alias("fastest_lap_s"),
+        F.col("r_pit_stops").alias("pit_stops"),
+        F.col("r_laps").alias("laps"),
     )
 
 
@@ -68,9 +73,9 @@ def _gap_to_pole(best_s: F.Column) -> F.Column:
 
 def quali_from_stats(stats: DataFrame) -> DataFrame:
     """Best qualifying lap per driver and its gap to the race's pole lap."""
-    best = F.col("best_lap_ms") / F.lit(1000.0)
+    best = F.col("q_best_ms") / F.lit(1000.0)
     return (
-        stats.where(F.col("session") == "Q")
+        stats.where(F.col("q_laps") > 0)
         .select(*DRIVER_IN_RACE, best.alias("quali_best_lap_s"))
         .withColumn("gap_to_pole_s", _gap_to_pole(F.col("quali_best_lap_s")))
     )
@@ -78,7 +83,7 @@ def quali_from_stats(stats: DataFrame) -> DataFrame:
 
 def quali_gap(laps: DataFrame) -> DataFrame:
     """Best qualifying lap per driver and its gap to the pole lap, 4 decimals."""
-    return quali_from_stats(lap_session_stats(laps.where(F.col("session") == "Q")))
+    return quali_from_stats(lap_driver_stats(laps.where(F.col("session") == "Q")))
 
 
 def unique_results(results: DataFrame) -> DataFrame:
@@ -175,12 +180,12 @@ def entry_frame(results: DataFrame, laps: DataFrame, calendar: DataFrame,
             (F.sum("copies") - F.count(F.lit(1))).alias("result_copies"),
         )
     )
-    stats = lap_session_stats(laps)
-    race_laps = stats.where(F.col("session") == "R").select(
+    stats = lap_driver_stats(laps)
+    race_laps = stats.select(
         *DRIVER_IN_RACE,
-        (F.col("best_lap_ms") / F.lit(1000.0)).alias("fastest_lap_s"),
-        F.col("pit_stops").alias("race_pit_stops"),
-        F.col("laps").alias("race_laps"),
+        (F.col("r_best_ms") / F.lit(1000.0)).alias("fastest_lap_s"),
+        F.col("r_pit_stops").alias("race_pit_stops"),
+        F.col("r_laps").alias("race_laps"),
     )
     quali = quali_from_stats(stats)
     lap_copies = stats.groupBy(*RACE).agg(F.sum("repeated_rows").alias("lap_copies"))
