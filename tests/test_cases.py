@@ -168,3 +168,32 @@ def test_class_balance_without_positives(spark):
 def test_deny_list_refuses_outcome_columns():
     with pytest.raises(ValueError):
         feat.check_features(["grid_position", "points"])
+
+
+def test_saved_bundle_scores_identically_and_forecast_laws(spark, sf_dir):
+    from paddock.plans import queries
+    from paddock.plans.workspace import Workspace
+
+    spark.conf.set("spark.paddock.train.trials", "1")
+    spark.conf.set("spark.paddock.train.treesCap", "3")
+    try:
+        ws = Workspace(spark, sf_dir)
+        bundle = queries._ensure_bundle(ws)
+        preds = queries.predict_races(spark, sf_dir)
+        assert preds.where((F.col("podium_probability") < 0) | (F.col("podium_probability") > 1)).count() == 0
+        per_grid = preds.groupBy("grid_id").agg(
+            F.count("*").alias("n"), F.sum("predicted_position").alias("s"),
+            F.countDistinct("predicted_position").alias("d"),
+        ).collect()
+        assert all(r["d"] == r["n"] and r["s"] == r["n"] * (r["n"] + 1) // 2 for r in per_grid)
+        rows = ws.features().limit(200)
+        first = {r["driver_abbr"] + str(r["round"]) + str(r["year"]): r["podium_probability"]
+                 for r in bundle.score(rows).collect()}
+        from paddock.operators.models import Bundle
+        again = Bundle.load(spark, ws.bundle_path(queries.training_plan(spark)))
+        second = {r["driver_abbr"] + str(r["round"]) + str(r["year"]): r["podium_probability"]
+                  for r in again.score(rows).collect()}
+        assert first == second
+    finally:
+        spark.conf.unset("spark.paddock.train.trials")
+        spark.conf.unset("spark.paddock.train.treesCap")
