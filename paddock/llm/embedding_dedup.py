@@ -95,15 +95,15 @@ def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.98) -> Da
 
     ``vectors`` needs ``vec_id`` (unique), ``embedding`` and ``label``; other
     columns are ignored.  A vector that is null, empty, zero or holds null or
-    non-finite components links with nothing, and neither does one without a
-    label.  Vectors of different length never link.  Returns ``vec_id, n_links,
+    non-finite components links with nothing, and so does one without a label
+    or id.  Vectors of different length never link.  Returns ``vec_id, n_links,
     component_id, kept``: the vectors linked directly, the smallest ``vec_id``
     reachable by links, and whether that is the vector itself.  Equal vectors are
     compared once and counted in full.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
                           F.col("embedding").alias("vector"))
-    able = usable(F.col("vector")) & F.col("label").isNotNull()
+    able = usable(F.col("vector")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     rows = (rows.withColumn("same", F.when(able, F.xxhash64("label", "vector")))
             .withColumn("again", F.when(able, F.hash("vector", "label"))))
     distinct = keep(rows.where("same is not null").groupBy("same", "again")

@@ -102,7 +102,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, confid
 
     ``vectors`` needs ``vec_id`` (unique) and ``embedding``; other columns serve
     ``is_query`` only.  Vectors that are null, empty, zero or hold null or
-    non-finite components take no part, and a query meets vectors of its own
+    non-finite components or have no id take no part, and a query meets vectors of its own
     length.  Returns ``query_id, rank, vec_id, score``, nearest first, ties to the
     smaller ``vec_id``; fewer rows where there are fewer candidates.  Of equal
     vectors only the ``k + 1`` smallest ids can be among the nearest; the others
@@ -110,7 +110,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, confid
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("query"))
-    rows = keep(rows.where(usable(F.col("vector"))).withColumn("length", F.size("vector")))
+    rows = keep(rows.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).withColumn("length", F.size("vector")))
     equal = Window.partitionBy(F.xxhash64("vector"), F.hash("vector")).orderBy("vec_id")
     index = keep(rows.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1)
                  .select("vec_id", "vector", "length"))

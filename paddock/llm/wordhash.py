@@ -65,24 +65,27 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Iterator
         start = end
 
 
-def word_hashes(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every blank-separated word; return the hashes and the words per row.
+def word_spans(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words in the bytes of some rows, and the words per row.
 
-    Blanks are space, tab, line feed, vertical tab, form feed and carriage
-    return.  ``fold_case`` lower-cases A to Z.
+    ``blank`` marks the byte values that separate words: space, tab, line feed,
+    vertical tab, form feed and carriage return unless given.
     """
-    data, offsets = string_bytes(column)
-    letters = _LOWERED if fold_case else _LETTER
-    blank = _BLANK[data]
-    first = ~blank
-    first[1:] &= blank[:-1]
+    apart = blank[data]
+    first = ~apart
+    last = first.copy()
+    first[1:] &= apart[:-1]
+    last[:-1] &= apart[1:]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
-    first[heads] = ~blank[heads]
+    first[heads] = ~apart[heads]
+    last[heads[1:] - 1] = ~apart[heads[1:] - 1]
     starts = np.flatnonzero(first)
-    last = ~blank
-    last[:-1] &= blank[1:]
-    last[heads[1:] - 1] = ~blank[heads[1:] - 1]
-    ends = np.flatnonzero(last) + 1
+    return starts, np.flatnonzero(last) + 1, np.diff(np.searchsorted(starts, offsets))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A hash of each span of bytes; ``fold_case`` lower-cases A to Z."""
+    letters = _LOWERED if fold_case else _LETTER
     hashes = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
@@ -94,8 +97,14 @@ def word_hashes(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, n
         s, e = starts[done:upto] - low, ends[done:upto] - low
         hashes[done:upto] = (sums[e] - sums[s]) * _power_table(_INVERSE, high - low + 1)[s]
         done = upto
-    counts = np.diff(np.searchsorted(starts, offsets))
-    return mix(hashes), counts
+    return mix(hashes)
+
+
+def word_hashes(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every blank-separated word of a column; return the hashes and the words per row."""
+    data, offsets = string_bytes(column)
+    starts, ends, counts = word_spans(data, offsets)
+    return span_hashes(data, starts, ends, fold_case), counts
 
 
 def shingle_hashes(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
