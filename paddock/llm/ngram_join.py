@@ -31,12 +31,12 @@ from paddock.llm.wordhash import distinct_runs, shingle_hashes, slices, word_has
 
 COUNT_BITS = 20      # slots of the corpus count table; only the order of columns depends on it
 SLOT_BITS = 12       # slots that travel together
-BLOCK_WEIGHT = 400_000   # n-grams in a row block, plus ROW_WEIGHT for each row
-ROW_WEIGHT = 256
-COLUMN_SLICE = 4096
+BLOCK_WEIGHT = 2_000_000   # n-grams in a row block, plus ROW_WEIGHT for each row
+ROW_WEIGHT = 1000
+COLUMN_SLICE = 2048
 
 
-def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
+def _sets(batch: pa.RecordBatch | pa.Table, width: int) -> list[np.ndarray]:
     return distinct_runs(*shingle_hashes(*word_hashes(batch.column("text")), width))
 
 
@@ -95,16 +95,6 @@ def _rare_columns(width: int, percent: int, counts):
     return run
 
 
-def _with_sets(width: int):
-    def run(batches):
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                yield pa.record_batch({
-                    "same": batch.column("same"), "block": batch.column("block"), "products": batch.column("products"),
-                    "grams": pa.array([s.tobytes() for s in _sets(batch, width)], pa.binary())})
-    return run
-
-
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
     """Overlap counts of two row blocks (of one with itself), column slice by column slice."""
     rows = left + (right or [])
@@ -124,14 +114,17 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndar
     return total.astype(np.int64)
 
 
-def _product(percent: int):
-    """Multiply the blocks of one product and return links that join all similar rows."""
+def _product(width: int, percent: int):
+    """Multiply the blocks of one product and return links that join all similar rows.
+
+    Texts travel rather than sets, which are several times their size.
+    """
     def work(table: pa.Table) -> pa.RecordBatch | None:
         if table.num_rows < 2:
             return None
         same = table.column("same").to_numpy()
         blocks = table.column("block").to_numpy()
-        grams = [np.frombuffer(x, np.uint64) for x in table.column("grams").to_pylist()]
+        grams = _sets(table, width)
         size = np.array([len(g) for g in grams])
         one = np.flatnonzero(blocks == blocks.min())
         two = np.flatnonzero(blocks != blocks.min())
@@ -193,11 +186,9 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
             .withColumn("product", F.xxhash64("block", "block_2")))
     products = (near.select("product", F.explode(F.array_distinct(F.array("block", "block_2"))).alias("block"))
                 .groupBy("block").agg(F.collect_list("product").alias("products")))
-    texts = docs.join(rows.join(products, "block").select("doc_id", "same", "block", "products"), "doc_id")
-    filled = (texts.select("same", "block", "products", "text")
-              .mapInArrow(_with_sets(width), "same long, block long, products array<long>, grams binary")
-              .select("same", "block", "grams", F.explode("products").alias("product")))
-    links = grouped(filled, "product", _product(percent), "a long, b long")
+    filled = (docs.join(rows.join(products, "block").select("doc_id", "same", "block", "products"), "doc_id")
+              .select("same", "block", "text", F.explode("products").alias("product")))
+    links = grouped(filled, "product", _product(width, percent), "a long, b long")
     return _classes(sets, connected(links))
 
 

@@ -26,7 +26,7 @@ RUNS = (3, 4)
 DIMENSIONS = 16
 EPOCHS = 4
 RATE = 0.5
-SAMPLE_ROWS = 4000          # labelled documents learned from, at most
+SAMPLE_ROWS = 2000          # labelled documents learned from, at most
 SAMPLE_CHARACTERS = 40_000  # longer documents are scored but not learned from
 SEED = 5
 
@@ -80,7 +80,7 @@ def train(texts: list[str | None], labels: list[int]) -> QualityModel:
     examples = []
     for text, label in zip(texts, labels):
         found, times = np.unique(np.concatenate([b for b, _ in _features(pa.array([text], pa.string()))]), return_counts=True)
-        examples.append((found, (times / max(times.sum(), 1)).astype(np.float32), label))
+        examples.append((found.astype(np.int32), (times / max(times.sum(), 1)).astype(np.float32), label))
     steps, step = EPOCHS * len(examples), 0
     for _ in range(EPOCHS):
         for i in random.permutation(len(examples)):

@@ -33,7 +33,7 @@ def shingles(text, width):
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-@pytest.mark.parametrize("width, percent, block", [(4, 85, None), (5, 80, None), (4, 60, 600)])
+@pytest.mark.parametrize("width, percent, block", [(4, 85, None), (5, 80, None), (4, 60, 3000)])
 def test_ngram_join_equals_all_pairs(spark, documents, invented_texts, monkeypatch, width, percent, block):
     if block:   # small blocks, so that families are cut and every pair of blocks is multiplied
         monkeypatch.setattr(ngram_join, "BLOCK_WEIGHT", block)
