@@ -8,8 +8,11 @@ product that can hold a similar pair are computed:
    Ordered from rare to common, two similar documents must share one of the
    first ``n - ceil(t * n) + 1`` n-grams of each (a bound from the sizes), so
    only those columns are shuffled.
-2. Documents that meet in such a column form families.  A family's rows are cut
-   into blocks by size, and blocks whose sizes differ too much never meet.
+2. Of documents that meet in such a column, those whose sets differ too much are told
+   apart by a small bit map: each n-gram flips one bit, so two maps differ in no more
+   bits than the sets differ in n-grams, and similar sets differ in few (again a bound
+   from the sizes).  What is left forms families.  A family's rows are cut into blocks
+   by size, and blocks whose sizes differ too much never meet.
 3. Each pair of blocks is multiplied over slices of their n-grams, accumulating
    overlap counts; pairs below the bound from their sizes are discarded.
 
@@ -34,6 +37,8 @@ SLOT_BITS = 12       # slots that travel together
 BLOCK_WEIGHT = 2_000_000   # n-grams in a row block, plus ROW_WEIGHT for each row
 ROW_WEIGHT = 1000
 COLUMN_SLICE = 2048
+LIST_ROWS = 2048     # documents of one column compared in a task; longer lists are cut
+LEAST_BITS = 256
 
 
 def _sets(batch: pa.RecordBatch | pa.Table, width: int) -> list[np.ndarray]:
@@ -46,8 +51,14 @@ def _identity(grams: np.ndarray) -> int:
         return int(np.sum(grams * (grams | np.uint64(1)), dtype=np.uint64).astype(np.int64))
 
 
+def _bit_map(grams: np.ndarray) -> bytes:
+    """At least one bit for each n-gram, flipped by every n-gram that falls on it."""
+    bits = max(LEAST_BITS, 1 << (len(grams) - 1).bit_length()) if len(grams) else LEAST_BITS
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
 def _measure(width: int):
-    """Per document its set's size and identity; per task the n-gram counts by slot."""
+    """Per document its set's size, identity and bit map; per task the n-gram counts by slot."""
     def run(batches):
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for whole in batches:
@@ -61,19 +72,19 @@ def _measure(width: int):
                     "id": batch.column("doc_id").cast(pa.int64()),
                     "size": pa.array([len(s) for s in sets], pa.int64()),
                     "same": pa.array([_identity(s) for s in sets], pa.int64()),
-                    "counts": pa.nulls(len(sets), pa.binary())})
+                    "data": pa.array([_bit_map(s) for s in sets], pa.binary())})
         parts = counts.reshape(-1, 1 << SLOT_BITS)
         used = np.flatnonzero(parts.any(axis=1))
         yield pa.record_batch({
             "kind": pa.array(["count"] * len(used)), "id": pa.array(used, pa.int64()),
             "size": pa.nulls(len(used), pa.int64()), "same": pa.nulls(len(used), pa.int64()),
-            "counts": pa.array([parts[i].tobytes() for i in used], pa.binary())})
+            "data": pa.array([parts[i].tobytes() for i in used], pa.binary())})
     return run
 
 
 def _add_up(table: pa.Table) -> pa.RecordBatch:
-    total = sum(np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist())
-    return pa.record_batch({"id": table.column("id").combine_chunks()[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    total = sum(np.frombuffer(x, np.int64) for x in table.column("data").to_pylist())
+    return pa.record_batch({"id": table.column("id").combine_chunks()[:1], "data": pa.array([total.tobytes()], pa.binary())})
 
 
 def _rare_columns(width: int, percent: int, counts):
@@ -95,6 +106,46 @@ def _rare_columns(width: int, percent: int, counts):
     return run
 
 
+def _maybe_similar(percent: int):
+    """Join the documents of a column whose bit maps allow them to be similar."""
+    def work(table: pa.Table) -> pa.RecordBatch | None:
+        if table.num_rows < 2:
+            return None
+        part = table.column("part").to_numpy()
+        same, size = table.column("same").to_numpy(), table.column("size").to_numpy()
+        maps = table.column("data").to_pylist()
+        length = np.array([len(m) for m in maps])
+        across = part.min() != part.max()
+        by_rank = np.sort(same)
+        links = []
+        for short in np.unique(length):
+            root = np.searchsorted(by_rank, same)
+            here, longer = np.flatnonzero(length == short), np.flatnonzero(length == 2 * short)
+            rows = np.stack([np.frombuffer(maps[i], np.uint64) for i in here])
+            facing, others = np.concatenate([here, longer]), rows
+            if len(longer):     # a map folds to half its bits
+                folded = np.stack([np.frombuffer(maps[i], np.uint64) for i in longer]).reshape(len(longer), 2, -1)
+                others = np.concatenate([rows, folded[:, 0] ^ folded[:, 1]])
+            near = np.empty((len(here), len(facing)), bool)
+            step = max(1, (1 << 21) // others.size)
+            for low in range(0, len(here), step):
+                apart = np.bitwise_count(rows[low:low + step, None] ^ others[None]).sum(axis=2, dtype=np.int64)
+                near[low:low + step] = apart * (100 + percent) <= (size[here[low:low + step], None] + size[facing]) * (100 - percent)
+            if across:
+                near &= part[here][:, None] != part[facing]
+            while True:
+                before = root.copy()
+                root[here] = np.minimum(root[here], np.where(near, root[facing], len(root)).min(axis=1))
+                root[facing] = np.minimum(root[facing], np.where(near, root[here][:, None], len(root)).min(axis=0))
+                if (before == root).all():
+                    break
+            joined = by_rank[root] != same
+            links.append((same[joined], by_rank[root[joined]]))
+        a, b = map(np.concatenate, zip(*links))
+        return pa.record_batch({"a": a, "b": b})
+    return work
+
+
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
     """Overlap counts of two row blocks (of one with itself), column slice by column slice."""
     rows = left + (right or [])
@@ -156,20 +207,19 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spark = docs.sparkSession
-    measured = keep(docs.mapInArrow(_measure(width), "kind string, id long, size long, same long, counts binary"), "kind")
+    measured = keep(docs.mapInArrow(_measure(width), "kind string, id long, size long, same long, data binary"), "kind")
     sets = measured.where("kind = 'set'").select(F.col("id").alias("doc_id"), "size", "same")
+    first = keep(measured.where("kind = 'set'").groupBy("same")
+                 .agg(F.min("id").alias("doc_id"), F.first("size").alias("size"), F.first("data").alias("data")))
     counts = np.zeros(1 << COUNT_BITS, np.int64)
-    for row in grouped(measured.where("kind = 'count'").select("id", "counts"), "id", _add_up, "id long, counts binary").collect():
-        counts[row.id << SLOT_BITS:(row.id + 1) << SLOT_BITS] = np.frombuffer(row.counts, np.int64)
+    for row in grouped(measured.where("kind = 'count'").select("id", "data"), "id", _add_up, "id long, data binary").collect():
+        counts[row.id << SLOT_BITS:(row.id + 1) << SLOT_BITS] = np.frombuffer(row.data, np.int64)
 
-    met = F.min("same").over(Window.partitionBy("gram"))
     columns = docs.mapInArrow(_rare_columns(width, percent, spark.sparkContext.broadcast(counts)), "gram long, same long")
-    meetings = columns.select("same", met.alias("other")).where("same != other").distinct()
-    families = connected(meetings, "same", "other").withColumnRenamed("node", "same")
+    families = connected(_meetings(columns, first, percent)).withColumnRenamed("node", "same")
 
     size_class = F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100 - 0.01)).cast("long")
-    first = sets.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
-    rows = keep(first.join(families, "same").withColumn("level", size_class))
+    rows = keep(first.drop("data").join(families, "same").withColumn("level", size_class))
     weight = F.sum(F.col("size") + ROW_WEIGHT)
     levels = rows.groupBy("root", "level").agg(weight.alias("weight"))
     whole = rows.groupBy("root").agg(weight.alias("total"))
@@ -192,6 +242,23 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
     return _classes(sets, connected(links))
 
 
+def _meetings(columns: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a column and may be similar."""
+    everyone = Window.partitionBy("gram")
+    shared = keep(columns.withColumn("low", F.min("same").over(everyone)).withColumn("high", F.max("same").over(everyone))
+                  .where("low != high").select("gram", "same").distinct())
+    # Near copies share many columns; equal lists of documents are compared once.
+    lists = shared.groupBy("gram").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("same")).alias("one"),
+                                       F.bit_xor(F.xxhash64(F.lit(1), "same")).alias("two"))
+    lists = lists.groupBy("members", "one", "two").agg(F.min("gram").alias("gram"))
+    parts = F.ceil(F.col("members") / LIST_ROWS)
+    placed = (shared.join(lists.select("gram", parts.alias("parts")), "gram")
+              .withColumn("part", F.pmod(F.xxhash64("same"), "parts"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    placed = placed.select("same", "part", F.xxhash64("gram", F.least("part", "other"), F.greatest("part", "other")).alias("task"))
+    return grouped(placed.join(first.select("same", "size", "data"), "same"), "task", _maybe_similar(percent), "a long, b long")
+
+
 def _classes(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Each document with the smallest document of its class."""
     placed = (sets.join(roots.withColumnRenamed("node", "same"), "same", "left")
