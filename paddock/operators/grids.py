@@ -65,9 +65,8 @@ def resolve_round(grids: DataFrame, calendar: DataFrame) -> DataFrame:
     literal case-insensitive substring; the lowest round breaks ties.
     """
     subs = submissions(grids)
-    events = unique_calendar(calendar).where(F.col("round") >= 1).select(
-        "series_id", "year", F.col("round").alias("ev_round"), "event_name"
-    )
+    scheduled = unique_calendar(calendar).select("series_id", "year", F.col("round").alias("ev_round"), "event_name")
+    events = scheduled.where(F.col("ev_round") >= 1)
     wanted = F.lower(F.col("race_name"))
     name = F.lower(F.col("event_name"))
     by_name = (
@@ -83,9 +82,9 @@ def resolve_round(grids: DataFrame, calendar: DataFrame) -> DataFrame:
         "round", F.coalesce(F.col("round"), F.col("found_round"))
     )
     return (
-        chosen.join(events, (chosen["series_id"] == events["series_id"])
-                    & (chosen["year"] == events["year"])
-                    & (chosen["round"] == events["ev_round"]), "left")
+        chosen.join(scheduled, (chosen["series_id"] == scheduled["series_id"])
+                    & (chosen["year"] == scheduled["year"])
+                    & (chosen["round"] == scheduled["ev_round"]), "left")
         .select(
             "grid_id",
             chosen["series_id"],

@@ -25,7 +25,7 @@ def _score_ranges(grouped: DataFrame, score: str) -> list[float]:
     qs = [i / RANGES for i in range(1, RANGES)]
     found = grouped.agg(F.percentile_approx(score, qs, 10000).alias("q")).first()["q"] or []
     cuts = sorted({float(v) for v in found if v is not None})
-    return [float("-inf")] + cuts + [float("inf")]
+    return [float("-inf")] + (cuts or [0.0]) + [float("inf")]
 
 
 def threshold_counts(df: DataFrame, score: str, label: str, by: list[str] | None = None) -> DataFrame:

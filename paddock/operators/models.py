@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from paddock.config import FEATURES, MemberSettings, TrainingPlan
 from paddock.operators.folds import race_positions
 from paddock.operators.metrics import average_precision, fit_calibration
+from paddock.sources.store import path_exists
 
 RACE = ["series_id", "year", "round"]
 KEY = RACE + ["driver_abbr"]
@@ -41,8 +42,10 @@ SEARCH_SPACE = {
                  "row_sampling": (0.6, 1.0), "feature_sampling": (0.5, 1.0), "min_node": (5, 40)},
 }
 
-PRESET = MemberSettings()
 MEMBER_SEEDS = {"ratio_weighted": 42, "balanced": 7}
+PRESET = MemberSettings()
+BALANCED_PRESET = MemberSettings(step=0.05, min_node=5, seed=MEMBER_SEEDS["balanced"])
+FIT_ROWS = 100_000     # rows of a training partition
 
 
 def class_counts(rows: DataFrame) -> tuple[int, int]:
@@ -89,11 +92,16 @@ def _estimator(member: str, settings: MemberSettings, plan: TrainingPlan,
 
 def fit_member(rows: DataFrame, member: str, settings: MemberSettings,
                plan: TrainingPlan = TrainingPlan(), features: tuple[str, ...] = FEATURES) -> PipelineModel:
-    """Fit one member on ``rows`` with its class weighting."""
+    """Fit one member on ``rows`` with its class weighting.
+
+    Rows are dealt and sorted by race and driver first, so that the row sampling,
+    and with it the model, does not depend on how the rows came to be stored.
+    """
+    keys = ["series_id", "year", "round", "driver_abbr"]
     data = rows.withColumns({
         "__w": member_weight(rows, member),
         "__label": F.col(LABEL).cast("double"),
-    })
+    }).repartition(1 + rows.count() // FIT_ROWS, *keys).sortWithinPartitions(*keys)
     return _estimator(member, settings, plan, features).fit(data)
 
 
@@ -105,15 +113,15 @@ def member_probability(model: PipelineModel, rows: DataFrame, member: str, out:
     )
 
 
-def draw_settings(member: str, trials: int, seed: int = 42) -> list[MemberSettings]:
-    """Seeded random settings within the member's search space."""
+def draw_settings(member: str, trials: int, seed: int = 42, plan: TrainingPlan = TrainingPlan()) -> list[MemberSettings]:
+    """Seeded random settings within the member's search space, with the trees that ``plan`` lets a fit have."""
     space = SEARCH_SPACE[member]
     rng = np.random.default_rng(seed + (0 if member == "ratio_weighted" else 1000))
     out = []
     for _ in range(trials):
         lo, hi = space["step"]
         out.append(MemberSettings(
-            trees=int(rng.integers(space["trees"][0], space["trees"][1] + 1)),
+            trees=plan.trees(int(rng.integers(space["trees"][0], space["trees"][1] + 1))),
             depth=int(rng.integers(space["depth"][0], space["depth"][1] + 1)),
             step=float(math.exp(rng.uniform(math.log(lo), math.log(hi)))),
             row_sampling=float(rng.uniform(*space["row_sampling"])),
@@ -181,7 +189,7 @@ def tune(features: DataFrame, folds: DataFrame, member: str, plan: TrainingPlan,
     """Seeded random search.  Returns ``(trials, fold_scores, oof)`` where
     ``trials`` has one row per trial with its settings, mean AP and ``best``."""
     spark = features.sparkSession
-    settings_list = settings_list or draw_settings(member, plan.trials, plan.seed)
+    settings_list = settings_list or draw_settings(member, plan.trials, plan.seed, plan)
     scores, oof = cross_validate(features, folds, member, settings_list, plan)
     settings_rows = [(i + 1, {k: float(v) for k, v in s.as_map().items()}) for i, s in enumerate(settings_list)]
     settings_df = spark.createDataFrame(
@@ -241,10 +249,8 @@ class Bundle:
         for r in rows:
             members[r["member"]] = PipelineModel.load(os.path.join(path, r["member"], "model"))
             cal_path = os.path.join(path, r["member"], "calibration")
-            try:
+            if path_exists(spark, cal_path):
                 cals[r["member"]] = IsotonicRegressionModel.load(cal_path)
-            except Exception:
-                pass
             weights[r["member"]] = float(r["blend_weight"])
         return Bundle(members, cals, weights, summary)
 

@@ -15,7 +15,7 @@ from paddock.functions.columns import round_half_even
 from paddock.operators import asof, folds, grids, ingest, models, ranking, reports
 from paddock.operators import features as feat
 from paddock.operators.metrics import average_precision
-from paddock.plans.workspace import Workspace, training_plan
+from paddock.plans.workspace import Workspace, preset_plan, training_plan
 from paddock.sources.schemas import ENTRY_COLUMNS
 
 RACE = ["series_id", "year", "round"]
@@ -285,7 +285,8 @@ def _grid_inputs(ws: Workspace):
 
 def form_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    lines, targets, history = _grid_inputs(ws)
+    _, targets, history = _grid_inputs(ws)
+    lines = ws.raw.grids.select(F.col("grid_id").alias("target_id"), "driver_abbr")
     return asof.form_as_of(targets, lines, history, ws.rules).withColumnRenamed("target_id", "grid_id")
 
 
@@ -352,7 +353,7 @@ def _folds(ws: Workspace, features: DataFrame, k: int) -> DataFrame:
 
 
 def _fit_report(ws: Workspace, member: str, settings: MemberSettings) -> DataFrame:
-    plan = training_plan(ws.spark)
+    plan = preset_plan(ws.spark)
     rows = ws.features().cache()
     model = models.fit_member(rows, member, settings, plan)
     model.write().overwrite().save(ws.store.path(f"models/{member}"))
@@ -366,9 +367,7 @@ def fit_ratio_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the second member with its own preset settings; the model is saved."""
-    settings = MemberSettings(trees=300, depth=4, step=0.05, row_sampling=0.8, feature_sampling=0.8,
-                              min_node=5, seed=models.MEMBER_SEEDS["balanced"])
-    return _fit_report(Workspace(spark, data_dir), "balanced", settings)
+    return _fit_report(Workspace(spark, data_dir), "balanced", models.BALANCED_PRESET)
 
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -380,8 +379,7 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     sizes = models.fold_sizes(fs)
     out = None
     for member in models.MEMBERS:
-        settings = models.PRESET if member == "ratio_weighted" else MemberSettings(
-            min_node=5, seed=models.MEMBER_SEEDS["balanced"])
+        settings = models.PRESET if member == "ratio_weighted" else models.BALANCED_PRESET
         scores, _ = models.cross_validate(rows, fs, member, [settings], plan)
         part = scores.join(sizes, "fold").select(
             F.lit(member).alias("member"), "fold", "train_races", "test_races", "ap"
@@ -572,7 +570,7 @@ def refresh_after_race(spark: SparkSession, data_dir: str, series_id: int | None
     plan = training_plan(spark)
     fs = _folds(ws, rows, k)
     table, _ = models.fold_metrics(rows, fs, "ratio_weighted", models.PRESET, plan)
-    model = models.fit_member(rows, "ratio_weighted", models.PRESET, plan)
+    model = models.fit_member(rows, "ratio_weighted", models.PRESET, preset_plan(spark))
     model.write().overwrite().save(live.path("models/ratio_weighted"))
     table = live.write_table("refresh_metrics", table)
     ws.log_run("refresh", features=list(FEATURES), num_samples=rows.count(), last_race=last,

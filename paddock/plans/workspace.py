@@ -9,6 +9,7 @@ are built once and read back from Parquet, which also cuts the lineage.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -66,6 +67,11 @@ def training_plan(spark: SparkSession) -> TrainingPlan:
     )
 
 
+def preset_plan(spark: SparkSession) -> TrainingPlan:
+    """For fits with preset settings, which get all their trees."""
+    return dataclasses.replace(training_plan(spark), trees_cap=None)
+
+
 class Workspace:
     """Raw tables of one input folder plus its store."""
 

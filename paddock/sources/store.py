@@ -44,10 +44,8 @@ class Store:
         With ``replace_all`` the whole table is rewritten.
         """
         out = entries.select(*ENTRY_COLUMNS).repartition("year", "series_id")
-        writer = out.write.mode("overwrite").partitionBy("year")
-        if not replace_all:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.entries_path)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic") \
+            .partitionBy("year").parquet(self.entries_path)
 
     def replace_season(self, year: int, entries: DataFrame) -> None:
         """Replace one season, also when the new season has no rows."""
@@ -59,8 +57,7 @@ class Store:
             kept = self.read_entries().where(F.col("year") != year)
             staged = self.path(f"_staging/entries-{uuid.uuid4().hex}")
             kept.write.mode("overwrite").partitionBy("year").parquet(staged)
-            self.spark.read.schema(ENTRIES).parquet(staged).select(*ENTRY_COLUMNS) \
-                .write.mode("overwrite").partitionBy("year").parquet(self.entries_path)
+            self.write_entries(self.spark.read.schema(ENTRIES).parquet(staged), replace_all=True)
             return
         self.write_entries(rows)
 
