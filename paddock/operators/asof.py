@@ -255,12 +255,13 @@ def point_in_time_adaptation(entries: DataFrame, rules: Rules = DEFAULT_RULES) -
 
 def scoring_features(lines: DataFrame, targets: DataFrame, history: DataFrame,
                      circuits: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES,
-                     point_in_time: bool = False) -> DataFrame:
+                     point_in_time: bool = False, fill: float | None = 0.0) -> DataFrame:
     """The thirteen model features for every grid line, as of its target.
 
     ``lines`` hold ``target_id, line_no, driver_abbr, team, grid_position,
     gap_to_pole_s``; ``scores`` hold the adaptation scores of the history.
-    A value still missing at the end is 0.0, as a new driver or team scores.
+    A value still missing at the end becomes ``fill``: 0.0, as a new driver or
+    team scores, or null to leave the gap open.
     """
     t = targets.select("target_id", *RACE, "event_name")
     if point_in_time:
@@ -290,7 +291,7 @@ def scoring_features(lines: DataFrame, targets: DataFrame, history: DataFrame,
         .join(circ, ["target_id", "driver_abbr"], "left")
         .join(adapt, ["target_id", "team"], "left")
     )
-    zero = F.lit(0.0)
+    zero = F.lit(fill).cast("double")
     return out.select(
         "target_id",
         "line_no",
@@ -302,8 +303,8 @@ def scoring_features(lines: DataFrame, targets: DataFrame, history: DataFrame,
         F.coalesce(F.col("rolling_dnf_rate_3"), zero).alias("rolling_dnf_rate_3"),
         F.coalesce(F.col("__rank"), zero).alias("constructor_rank"),
         F.coalesce(F.col("circuit_type").cast("double"), zero).alias("circuit_type"),
-        F.coalesce(F.col("__adapt"), zero).alias("adaptation_score"),
-        zero.alias("pit_stop_count"),
+        F.coalesce(F.col("__adapt"), F.lit(0.0)).alias("adaptation_score"),
+        F.lit(0.0).alias("pit_stop_count"),
         F.coalesce(F.col("overtake_difficulty"), zero).alias("overtake_difficulty"),
         F.coalesce(F.col("driver_circuit_avg_pos"), F.lit(rules.default_circuit_avg))
         .alias("driver_circuit_avg_pos"),
@@ -311,3 +312,11 @@ def scoring_features(lines: DataFrame, targets: DataFrame, history: DataFrame,
         F.lit(rules.dry_air_temp).alias("avg_air_temp"),
         F.lit(rules.dry_humidity).alias("avg_humidity"),
     )
+
+
+def fill_with_earlier_medians(features: DataFrame, names: list[str]) -> DataFrame:
+    """Fill gaps with the median of the series' rows of earlier races; a gap
+    without any earlier value stays null."""
+    earlier = Window.partitionBy("series_id").orderBy(F.col("year") * 1000 + F.col("round")) \
+        .rangeBetween(BEFORE, -1)
+    return features.withColumns({c: F.coalesce(F.col(c), F.percentile(c, 0.5).over(earlier)) for c in names})

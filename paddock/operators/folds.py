@@ -55,11 +55,6 @@ def race_time_folds(rows: DataFrame, k: int = 5) -> DataFrame:
     return train.unionByName(test).select(F.col("fold").cast("int"), *RACE, "role")
 
 
-def fold_rows(features: DataFrame, folds: DataFrame) -> DataFrame:
-    """Training rows tagged with every (fold, role) they take part in."""
-    return features.join(folds, RACE, "inner")
-
-
 def tail_holdout(features: DataFrame, share: float = 0.8) -> DataFrame:
     """Rows at 0-based positions floor(share x n) and after, in the order
     year, round, series_id, team, driver_abbr.  It may split a race."""

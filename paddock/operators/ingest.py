@@ -127,6 +127,22 @@ def upcoming_events(calendar: DataFrame, as_of_date: str = "2026-07-01") -> Data
     )
 
 
+def race_calendar(calendar: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each season's events without testing, and whether their results are stored.
+
+    A season without a scheduled event lists its stored races, undated.
+    """
+    season = ["series_id", "year"]
+    stored = entries.select(*RACE, "event_name").distinct()
+    scheduled = (unique_calendar(calendar).where(F.col("event_format") != "testing")
+                 .select(*RACE, "event_name", "event_date"))
+    unscheduled = (stored.join(scheduled.select(*season).distinct(), season, "left_anti")
+                   .withColumn("event_date", F.lit(None).cast("timestamp")))
+    run = stored.select(*RACE).distinct().withColumn("completed", F.lit(True))
+    return scheduled.unionByName(unscheduled).join(run, RACE, "left").select(
+        *RACE, "event_name", "event_date", F.coalesce("completed", F.lit(False)).alias("completed"))
+
+
 def conform_results(results: DataFrame, calendar: DataFrame,
                     rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
     """Typed session results and the quarantined rows.
@@ -171,31 +187,30 @@ def entry_frame(results: DataFrame, laps: DataFrame, calendar: DataFrame,
     """
     as_of = as_of or rules.as_of
     events = completed_events(calendar, as_of).select(*RACE, "event_name")
-    folded = unique_results(results)
-    race_rows = folded.where(F.col("session") == "R").drop("session")
-    race_facts = (
-        folded.groupBy(*RACE)
-        .agg(
-            F.max((F.col("session") == "Q").cast("int")).alias("has_quali"),
-            (F.sum("copies") - F.count(F.lit(1))).alias("result_copies"),
-        )
+    race = Window.partitionBy(*RACE)
+    race_rows = (
+        unique_results(results)
+        .withColumns({
+            "has_quali": F.max((F.col("session") == "Q").cast("int")).over(race),
+            "result_copies": F.sum(F.col("copies") - 1).over(race),
+        })
+        .where(F.col("session") == "R").drop("session", "copies")
     )
-    stats = lap_driver_stats(laps)
-    race_laps = stats.select(
+    # A driver without qualifying laps has no best lap, so the pole is the same over all drivers.
+    best_quali = F.col("q_best_ms") / F.lit(1000.0)
+    lap_figures = lap_driver_stats(laps).select(
         *DRIVER_IN_RACE,
         (F.col("r_best_ms") / F.lit(1000.0)).alias("fastest_lap_s"),
         F.col("r_pit_stops").alias("race_pit_stops"),
         F.col("r_laps").alias("race_laps"),
+        best_quali.alias("quali_best_lap_s"),
+        _gap_to_pole(best_quali).alias("gap_to_pole_s"),
+        F.sum("repeated_rows").over(race).alias("lap_copies"),
     )
-    quali = quali_from_stats(stats)
-    lap_copies = stats.groupBy(*RACE).agg(F.sum("repeated_rows").alias("lap_copies"))
     final = lenient_number("final_position")
     joined = (
         race_rows.join(events, RACE, "inner")
-        .join(race_laps, DRIVER_IN_RACE, "left")
-        .join(quali, DRIVER_IN_RACE, "left")
-        .join(race_facts, RACE, "left")
-        .join(lap_copies, RACE, "left")
+        .join(lap_figures, DRIVER_IN_RACE, "left")
     )
     return joined.select(
         *RACE,

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -151,10 +153,11 @@ def _fold_part(features: DataFrame, folds: DataFrame, fold: int, role: str) -> D
 
 def cross_validate(features: DataFrame, folds: DataFrame, member: str,
                    settings_list: list[MemberSettings], plan: TrainingPlan = TrainingPlan(),
-                   ) -> tuple[DataFrame, DataFrame]:
+                   keep: Callable[[DataFrame], DataFrame] = lambda frame: frame) -> tuple[DataFrame, DataFrame]:
     """Fit every (trial, fold) on the fold's train races and score its test
     races.  Returns ``(fold_scores, oof)``: AP per trial and fold (only folds
-    whose test rows hold both classes) and the out-of-fold probabilities."""
+    whose test rows hold both classes) and the out-of-fold probabilities.
+    ``keep`` may store the latter, so that later steps need not score again."""
     spark = features.sparkSession
     ids = fold_ids(folds)
     jobs = [(t, f) for t in range(len(settings_list)) for f in ids]
@@ -177,6 +180,7 @@ def cross_validate(features: DataFrame, folds: DataFrame, member: str,
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)
+    oof = keep(oof)
     ap = average_precision(oof, "probability", LABEL, by=["trial", "fold"])
     scores = ap.where((F.col("positives") > 0) & (F.col("negatives") > 0)).select(
         F.col("trial").cast("int"), F.col("fold").cast("int"), "ap"
@@ -185,12 +189,13 @@ def cross_validate(features: DataFrame, folds: DataFrame, member: str,
 
 
 def tune(features: DataFrame, folds: DataFrame, member: str, plan: TrainingPlan,
-         settings_list: list[MemberSettings] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+         settings_list: list[MemberSettings] | None = None,
+         keep: Callable[[DataFrame], DataFrame] = lambda frame: frame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Seeded random search.  Returns ``(trials, fold_scores, oof)`` where
     ``trials`` has one row per trial with its settings, mean AP and ``best``."""
     spark = features.sparkSession
     settings_list = settings_list or draw_settings(member, plan.trials, plan.seed, plan)
-    scores, oof = cross_validate(features, folds, member, settings_list, plan)
+    scores, oof = cross_validate(features, folds, member, settings_list, plan, keep)
     settings_rows = [(i + 1, {k: float(v) for k, v in s.as_map().items()}) for i, s in enumerate(settings_list)]
     settings_df = spark.createDataFrame(
         settings_rows, T.StructType([T.StructField("trial", T.IntegerType()),
@@ -204,6 +209,32 @@ def tune(features: DataFrame, folds: DataFrame, member: str, plan: TrainingPlan,
     return trials.withColumn("best", best), scores, oof
 
 
+def blended(columns: dict[str, str], weights: dict[str, float]) -> F.Column:
+    """Mean of the members' probabilities by weight, or the plain mean when all weights are 0."""
+    total = sum(weights.get(m, 0.0) for m in columns)
+    shares = {m: weights.get(m, 0.0) / total if total > 0 else 1 / len(columns) for m in columns}
+    mean = sum(F.col(c) * F.lit(shares[m]) for m, c in columns.items())
+    return F.least(F.greatest(mean, F.lit(0.0)), F.lit(1.0))
+
+
+def unseen_probabilities(held_out: dict[str, DataFrame], weights: dict[str, float]) -> DataFrame:
+    """Blended probability of each test row after the first fold.
+
+    ``held_out`` has each member's scores of test rows, by a model fitted on the
+    fold's train races; they are calibrated on the test rows of earlier folds only.
+    """
+    parts = []
+    for fold in fold_ids(next(iter(held_out.values())))[1:]:
+        rows = None
+        for member, scores in held_out.items():
+            calibration = fit_calibration(scores.where(F.col("fold") < fold), "probability", LABEL, "sample_weight")
+            part = calibration.transform(scores.where(F.col("fold") == fold)) \
+                .select(*KEY, LABEL, F.col("calibrated").alias(member))
+            rows = part if rows is None else rows.join(part.drop(LABEL), KEY)
+        parts.append(rows.select(*KEY, LABEL, blended({m: m for m in held_out}, weights).alias("probability")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 class Bundle:
     """Fitted members, their calibration maps and blend weights."""
 
@@ -225,13 +256,8 @@ class Bundle:
                 scored = cal.transform(scored)
             else:
                 scored = scored.withColumn(f"__c_{name}", F.col(f"__p_{name}"))
-        total = sum(self.weights.get(n, 0.0) for n in self.members)
-        if total > 0:
-            expr = sum(F.col(f"__c_{n}") * F.lit(self.weights.get(n, 0.0) / total) for n in self.members)
-        else:
-            expr = sum(F.col(f"__c_{n}") for n in self.members) / F.lit(float(len(self.members)))
         drop = [c for n in self.members for c in (f"__p_{n}", f"__c_{n}")]
-        return scored.withColumn(out, F.least(F.greatest(expr, F.lit(0.0)), F.lit(1.0))).drop(*drop)
+        return scored.withColumn(out, blended({n: f"__c_{n}" for n in self.members}, self.weights)).drop(*drop)
 
     def save(self, spark: SparkSession, path: str) -> None:
         for name, model in self.members.items():
@@ -264,20 +290,24 @@ class Bundle:
         return spark.createDataFrame(rows, "member string, feature string, importance double")
 
 
-def train_ensemble(features: DataFrame, folds: DataFrame, plan: TrainingPlan) -> tuple[Bundle, DataFrame]:
+def train_ensemble(features: DataFrame, folds: DataFrame, plan: TrainingPlan,
+                   keep: Callable[[str, DataFrame], DataFrame]) -> tuple[Bundle, DataFrame, DataFrame]:
     """Tune both members, refit each on all rows, calibrate each on its best
     trial's out-of-fold scores, and weight the blend by cross-validated AP.
-    Returns the bundle and the trials table."""
+    Returns the bundle, the trials table and the best trials' AP by fold.
+    ``keep`` stores a table under a name and reads it back; ``held_out/<member>``
+    has the best trial's out-of-fold scores."""
     spark = features.sparkSession
-    members, cals, stats, all_trials = {}, {}, [], None
+    members, cals, stats, all_trials, curves = {}, {}, [], None, []
     for member in MEMBERS:
-        trials, scores, oof = tune(features, folds, member, plan)
+        trials, scores, oof = tune(features, folds, member, plan, keep=partial(keep, f"trial_scores/{member}"))
         trials = trials.cache()
         best = trials.where("best").first()
         settings = MemberSettings.from_map(best["settings"], seed=MEMBER_SEEDS[member])
         members[member] = fit_member(features, member, settings, plan)
         if oof is not None:
-            best_oof = oof.where(F.col("trial") == best["trial"])
+            best_oof = keep(f"held_out/{member}", oof.where(F.col("trial") == best["trial"]))
+            curves.append(scores.where(F.col("trial") == best["trial"]).select(F.lit(member).alias("member"), "fold", "ap"))
             if best_oof.limit(1).count():
                 cals[member] = fit_calibration(best_oof, "probability", LABEL, "sample_weight")
         stats.append((member, float(best["mean_ap"] or 0.0),
@@ -290,7 +320,7 @@ def train_ensemble(features: DataFrame, folds: DataFrame, plan: TrainingPlan) ->
         [(m, ap, std, weights[m], n) for m, ap, std, n in stats],
         "member string, cv_ap double, cv_ap_std double, blend_weight double, trials int",
     )
-    return Bundle(members, cals, weights, summary), all_trials
+    return Bundle(members, cals, weights, summary), all_trials, reduce(DataFrame.unionByName, curves)
 
 
 def fold_metrics(features: DataFrame, folds: DataFrame, member: str, settings: MemberSettings,

@@ -150,6 +150,33 @@ def season_accuracy(accuracy: DataFrame) -> DataFrame:
     )
 
 
+def backtest_accuracy(predictions: DataFrame, entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each race's replay with the trend of the accuracy, its season mean and its
+    change from the season's race before (0.0 for the first)."""
+    top5 = race_top5(predictions)
+    accuracy = top5_accuracy(top5, entries)
+    season = Window.partitionBy("series_id", "year")
+    before = F.lag("top5_accuracy").over(season.orderBy("round"))
+    return race_replay(top5, accuracy, rules).join(accuracy_trend(accuracy).drop("accuracy"), RACE).withColumns({
+        "season_mean": F.avg("top5_accuracy").over(season),
+        "change": F.coalesce(F.col("top5_accuracy") - before, F.lit(0.0)),
+    })
+
+
+def probability_bands(rows: DataFrame, probability: str, label: str, bands: int = 10) -> DataFrame:
+    """Mean forecast and actual rate per band of equal width; empty bands have nulls."""
+    p = F.col(probability)
+    band = sum((p >= b / bands).cast("int") for b in range(1, bands))
+    found = rows.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(F.col(label) == 1).alias("podiums"), F.avg(p).alias("mean_probability"))
+    rate = F.col("podiums") / F.col("entries")
+    limits = rows.sparkSession.range(bands).select(
+        F.col("id").cast("int").alias("band"), (F.col("id") / bands).alias("lower"), ((F.col("id") + 1) / bands).alias("upper"))
+    return limits.join(found, "band", "left").select(
+        "band", "lower", "upper", F.coalesce("entries", F.lit(0)).alias("entries"), F.coalesce("podiums", F.lit(0)).alias("podiums"),
+        "mean_probability", rate.alias("podium_rate"), (rate - F.col("mean_probability")).alias("gap"))
+
+
 def championship_summary(entries: DataFrame, champion: DataFrame, season: DataFrame,
                          year: int = DEFAULT_RULES.reset_year) -> DataFrame:
     """Points leader, predicted champion and season accuracy per series."""

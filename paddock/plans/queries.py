@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from paddock.config import DEFAULT_RULES, FEATURES, LEAKAGE_COLUMNS, MemberSettings
 from paddock.functions.columns import round_half_even
-from paddock.operators import asof, folds, grids, ingest, models, ranking, reports
+from paddock.operators import asof, folds, grids, ingest, models, ranking, reports, uploads
 from paddock.operators import features as feat
-from paddock.operators.metrics import average_precision
 from paddock.plans.workspace import Workspace, preset_plan, training_plan
-from paddock.sources.schemas import ENTRY_COLUMNS
+from paddock.session import checkpoint_dir
 
 RACE = ["series_id", "year", "round"]
 KEY = RACE + ["driver_abbr"]
@@ -64,11 +63,7 @@ def data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_season(spark: SparkSession, data_dir: str, year: int = 2025,
                    as_of: str | None = None) -> DataFrame:
     """Rebuild one season from the raw sessions and replace only that season."""
-    ws = Workspace(spark, data_dir)
-    ws.entries()
-    season = ws.entry_frame(as_of).select(*ENTRY_COLUMNS).where(F.col("year") == year)
-    ws.store.replace_season(year, season)
-    return ws.store.read_entries([year])
+    return Workspace(spark, data_dir).rebuild_season(year, as_of)
 
 
 def load_seasons(spark: SparkSession, data_dir: str, years: list[int] | None = None,
@@ -278,9 +273,23 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- as-of scoring features -----------------------------------------------------------
-def _grid_inputs(ws: Workspace):
-    lines, targets = grids.scoring_targets(ws.raw.grids, ws.raw.calendar)
-    return lines, targets, ws.entries()
+def _of_series(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    return rows.join(targets.select("series_id").distinct(), "series_id", "left_semi")
+
+
+def _grid_inputs(ws: Workspace, grid_rows: DataFrame | None = None):
+    """Lines and targets of the submissions, and the entries of their series.
+
+    Every lookup starts from the lines and targets, so they are worked out once.
+    """
+    checkpoint_dir(ws.spark)
+    found = grids.scoring_targets(ws.raw.grids if grid_rows is None else grid_rows, ws.raw.calendar)
+    lines, targets = (f.checkpoint() for f in found)
+    return lines, targets, _of_series(ws.entries(), targets)
+
+
+def _adaptation_scores(ws: Workspace, targets: DataFrame) -> DataFrame:
+    return _of_series(ws.features().select(*KEY, "team", "adaptation_score"), targets)
 
 
 def form_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,13 +314,13 @@ def circuit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_adaptation(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     _, targets, history = _grid_inputs(ws)
-    scores = ws.features().select(*KEY, "team", "adaptation_score")
+    scores = _adaptation_scores(ws, targets)
     return asof.latest_adaptation(targets, scores, history, ws.rules).withColumnRenamed("target_id", "grid_id")
 
 
 def _scoring_features(ws: Workspace) -> DataFrame:
     lines, targets, history = _grid_inputs(ws)
-    scores = ws.features().select(*KEY, "team", "adaptation_score")
+    scores = _adaptation_scores(ws, targets)
     return asof.scoring_features(lines, targets, history, ws.raw.circuits, scores, ws.rules)
 
 
@@ -334,14 +343,21 @@ def _race_targets(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leak-free features for every stored entry: each value uses only races
-    strictly before the entry's race, with the same rules as scoring."""
+    strictly before the entry's race.
+
+    Pit stops are the mean of the driver's last three entries.  A gap takes the
+    median of the series' rows of earlier races, and is null without any."""
     ws = Workspace(spark, data_dir)
     entries = ws.entries()
     targets, lines = _race_targets(entries)
     scores = asof.point_in_time_adaptation(entries, ws.rules)
-    f = asof.scoring_features(lines, targets, entries, ws.raw.circuits, scores, ws.rules, point_in_time=True)
+    f = asof.scoring_features(lines, targets, entries, ws.raw.circuits, scores, ws.rules,
+                              point_in_time=True, fill=None).drop("pit_stop_count")
     labels = lines.select("target_id", "line_no", *RACE, "top3")
-    return f.join(labels, ["target_id", "line_no"]).select(
+    last = Window.partitionBy("series_id", "driver_abbr").orderBy("year", "round").rowsBetween(-ws.rules.form_window, -1)
+    stops = entries.select(*KEY, F.avg("pit_stop_count").over(last).alias("pit_stop_count"))
+    rows = f.join(labels, ["target_id", "line_no"]).join(stops, KEY, "left")
+    return asof.fill_with_earlier_medians(rows, list(FEATURES)).select(
         *RACE, "driver_abbr", "team", *FEATURES,
         F.col("top3").alias("top3_finish"),
     )
@@ -413,21 +429,23 @@ def _train(ws: Workspace, plan) -> DataFrame:
     spark = ws.spark
     rows = ws.features().cache()
     fs = _folds(ws, rows, plan.folds)
-    bundle, trials = models.train_ensemble(rows, fs, plan)
     path = ws.bundle_path(plan)
+
+    def keep(name: str, frame: DataFrame) -> DataFrame:
+        frame.write.mode("overwrite").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    bundle, trials, fold_scores = models.train_ensemble(rows, fs, plan, keep)
     bundle.save(spark, path)
     bundle.importances(spark).write.mode("overwrite").parquet(ws.store.path("feature_importance"))
-    trials.write.mode("overwrite").parquet(ws.store.path("trials"))
-    # Learning curve of the blend's first member at its best setting.
     best = trials.where("best").collect()
     settings = {r["member"]: {k: float(v) for k, v in r["settings"].items()} for r in best}
-    curve, _ = models.cross_validate(rows, fs, "ratio_weighted", [MemberSettings.from_map(
-        settings["ratio_weighted"], seed=models.MEMBER_SEEDS["ratio_weighted"])], plan)
-    sizes = models.fold_sizes(fs)
-    curve.join(sizes, "fold").select(
+    # Learning curve of the blend's first member at its best setting.
+    fold_scores.where("member = 'ratio_weighted'").join(models.fold_sizes(fs), "fold").select(
         "fold", F.col("train_races").alias("race_number"), F.col("ap").alias("ap_score")
     ).write.mode("overwrite").parquet(ws.store.path("learning_curve"))
     balance = folds.class_balance(rows).first()
+    ws.mark_bundle(plan)
     summary = bundle.summary.collect()
     ws.log_run(
         "train",
@@ -471,9 +489,8 @@ def score_submissions(ws: Workspace, bundle: models.Bundle, grid_rows: DataFrame
     A submission's rows depend only on its own lines, the stored history and
     the bundle, so any split of the submissions gives the same rows.
     """
-    lines, targets = grids.scoring_targets(grid_rows, ws.raw.calendar)
-    scores = ws.features().select(*KEY, "team", "adaptation_score")
-    f = asof.scoring_features(lines, targets, ws.entries(), ws.raw.circuits, scores, ws.rules)
+    lines, targets, history = _grid_inputs(ws, grid_rows)
+    f = asof.scoring_features(lines, targets, history, ws.raw.circuits, _adaptation_scores(ws, targets), ws.rules)
     ranked = _score_lines(bundle, f, ["target_id"], [F.col("line_no")])
     out = ranked.join(lines.select("target_id", "line_no", "grid_id", "series_id", "year", "round",
                                    F.col("grid_position").alias("__grid")), ["target_id", "line_no"])
@@ -529,6 +546,69 @@ def predict_from_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.store.write_table("qualifying_predictions", result)
 
 
+def backtest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the model's forecasts of the stored races compare with their results.
+
+    One row per race; it is stored as the accuracy log."""
+    ws = Workspace(spark, data_dir)
+    forecasts = backtest_races(spark, data_dir)
+    entries = ws.entries()
+    results = entries.select(*KEY, "team", "final_position")
+    replay = reports.backtest_accuracy(forecasts.drop("top3").join(results, KEY), entries, ws.rules)
+    return ws.store.write_table("accuracy_log", replay)
+
+
+def calibration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast against actual podium rate in ten probability bands, on races
+    that neither the models nor their calibration had seen."""
+    ws = Workspace(spark, data_dir)
+    bundle = _ensure_bundle(ws)
+    path = ws.bundle_path(training_plan(spark))
+    held_out = {m: spark.read.parquet(f"{path}/held_out/{m}") for m in models.MEMBERS}
+    rows = models.unseen_probabilities(held_out, bundle.weights)
+    return ws.store.write_table("calibration_check", reports.probability_bands(rows, "probability", models.LABEL))
+
+
+def import_grid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines of uploaded grid files; rejected files are stored with their reasons."""
+    ws = Workspace(spark, data_dir)
+    lines, rejects = uploads.read_uploads(ws.raw.grid_uploads)
+    rejects.write.mode("overwrite").parquet(ws.store.path("upload_rejects"))
+    return lines
+
+
+def predict_grid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the race of each uploaded grid file from the seasons its user chose.
+
+    Values that a file gives for features replace the computed ones."""
+    ws = Workspace(spark, data_dir)
+    bundle = _ensure_bundle(ws)
+    files = ws.raw.grid_uploads
+    given = import_grid_uploads(spark, data_dir)
+    events = ingest.unique_calendar(ws.raw.calendar).select(*RACE, "event_name")
+    lines, targets, history = uploads.scoring_inputs(files, given, events, ws.entries())
+    scores = feat.adaptation_score(history, feat.form_backfill(history, ws.rules), ws.rules) \
+        .select(*KEY, "team", "adaptation_score")
+    f = asof.scoring_features(lines, targets, history, ws.raw.circuits, scores, ws.rules)
+    own = given.select(F.col("upload_id").alias("target_id"), "line_no", *RACE,
+                       *[F.col(c).alias(f"__own_{c}") for c in uploads.OWN_FEATURES])
+    f = f.join(own, ["target_id", "line_no"]).withColumns(
+        {c: F.coalesce(f"__own_{c}", c) for c in uploads.OWN_FEATURES})
+    ranked = _score_lines(bundle, f, ["target_id"], [F.col("line_no")])
+    out = ranking.round_probabilities(ranked).select(
+        F.col("target_id").alias("upload_id"), "line_no", *RACE, F.col("driver_abbr").alias("driver"), "team",
+        "grid_position", "podium_probability", "win_probability", "predicted_position", "ci_lower", "ci_upper",
+        "rolling_avg_finish_3", "constructor_rank", "driver_circuit_avg_pos",
+    )
+    return ws.store.write_table("upload_predictions", out)
+
+
+def race_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The races of each season, from the stored results where it has no schedule."""
+    entries = append_new_rounds(spark, data_dir)
+    return ingest.race_calendar(Workspace(spark, data_dir).raw.calendar, entries)
+
+
 def winner_top_features(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Per scored grid: the favourite and the five features that carry the
     most weight in the blended model (importance weighted by blend share)."""
@@ -603,20 +683,6 @@ def latest_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def learning_curve_from_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learning curve saved by the last training run."""
-    ws = Workspace(spark, data_dir)
-    _ensure_bundle(ws)
-    return ws.store.read_table("learning_curve").orderBy("race_number")
-
-
-def fold_ap(scored: DataFrame, fold_table: DataFrame, score: str = "score") -> DataFrame:
-    """AP of a score on each fold's test rows (folds with both classes)."""
-    test = scored.join(fold_table.where(F.col("role") == "test"), RACE)
-    ap = average_precision(test, score, "top3_finish", by=["fold"])
-    return ap.where((F.col("positives") > 0) & (F.col("negatives") > 0))
-
-
 def append_new_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every feed race not yet stored to the live entries; returns the table."""
     from paddock.plans import intake

@@ -5,16 +5,18 @@ entry table, its data-quality table, the training table, model bundles, run
 log and reports — in a store folder named after that input (see
 :func:`paddock.session.dataset_store`).  Tables that later jobs depend on
 are built once and read back from Parquet, which also cuts the lineage.
+Beside each stored table lies the version of the inputs and rules it was built
+from; when these have changed, the table is built anew.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.config import DEFAULT_RULES, FEATURES, LEAKAGE_COLUMNS, Rules, TrainingPlan
@@ -22,7 +24,7 @@ from paddock.operators import features as feat
 from paddock.operators import ingest
 from paddock.session import apply_settings, dataset_store
 from paddock.sources.schemas import ENTRY_COLUMNS
-from paddock.sources.store import Store, path_exists
+from paddock.sources.store import Store
 from paddock.sources.tables import RawTables
 
 PLAN_TRIALS = "spark.paddock.train.trials"
@@ -97,20 +99,45 @@ class Workspace:
             ingest.data_quality(frame).write.mode("overwrite").parquet(self.store.path("data_quality"))
         finally:
             frame.unpersist()
-        self._mark("entries")
+        self._mark("entries", self.entries_version(as_of))
         return self.store.read_entries()
 
-    def _mark(self, name: str) -> None:
-        """Record that a stored table is complete (written after the table)."""
-        self.spark.createDataFrame([(name,)], "table string").write.mode("overwrite") \
+    def rebuild_season(self, year: int, as_of: str | None = None) -> DataFrame:
+        """Replace one stored season by the raw sessions' results as of a day.
+
+        A season as of another day than the rest is there for reading; the next
+        job that needs the entries builds the table anew.
+        """
+        self.entries()
+        self.store.replace_season(year, self.entry_frame(as_of).select(*ENTRY_COLUMNS))
+        if as_of not in (None, self.rules.as_of):
+            self._mark("entries", f"{year} as of {as_of}")
+        return self.store.read_entries([year])
+
+    def _mark(self, name: str, version: str) -> None:
+        """Record what a stored table was built from (written after the table)."""
+        self.spark.createDataFrame([(version,)], "version string").write.mode("overwrite") \
             .parquet(self.store.path(f"_built/{name}"))
 
-    def _built(self, name: str) -> bool:
-        return self.store.exists(f"_built/{name}/_SUCCESS")
+    def _built(self, name: str, version: str) -> bool:
+        if not self.store.exists(f"_built/{name}/_SUCCESS"):
+            return False
+        return self.store.read_table(f"_built/{name}").first()["version"] == version
+
+    def _version(self, *parts) -> str:
+        return hashlib.sha256(repr(parts).encode()).hexdigest()
+
+    def entries_version(self, as_of: str | None = None) -> str:
+        return self._version(as_of or self.rules.as_of, self.rules,
+                             *map(self.raw.files_version, ("session_results", "laps", "calendar")))
+
+    def features_version(self, weather: bool = False, features=FEATURES) -> str:
+        tables = ("circuits", "weather") if weather else ("circuits",)
+        return self._version(self.entries_version(), tuple(features), *map(self.raw.files_version, tables))
 
     def entries(self) -> DataFrame:
-        """The stored entries, built on first use."""
-        if not self._built("entries"):
+        """The stored entries, built when missing or when their inputs have changed."""
+        if not self._built("entries", self.entries_version()):
             return self.build_entries()
         return self.store.read_entries()
 
@@ -120,7 +147,7 @@ class Workspace:
         wx = self.raw.weather if weather else None
         rows = feat.build_features(self.entries(), self.raw.circuits, wx, features, self.rules)
         out = self.store.write_table(name, rows)
-        self._mark(name)
+        self._mark(name, self.features_version(weather, features))
         self.log_run("features", features=list(features),
                      feature_types={f: t for f, t in out.dtypes if f in features},
                      num_samples=out.count())
@@ -128,7 +155,7 @@ class Workspace:
 
     def features(self, weather: bool = False) -> DataFrame:
         name = "features_weather" if weather else "features"
-        if not self._built(name):
+        if not self._built(name, self.features_version(weather)):
             return self.build_features(weather)
         return self.store.read_table(name)
 
@@ -161,8 +188,8 @@ class Workspace:
         return self.store.path(f"bundle-t{plan.trials}-c{cap}")
 
     def has_bundle(self, plan: TrainingPlan) -> bool:
-        return path_exists(self.spark, os.path.join(self.bundle_path(plan), "members", "_SUCCESS"))
-
+        """Whether a bundle fitted on the current training rows is stored."""
+        return self._built(os.path.basename(self.bundle_path(plan)), self.features_version())
 
-def as_utc_midnight(value: str) -> F.Column:
-    return F.date_trunc("day", F.to_timestamp(F.lit(value)))
+    def mark_bundle(self, plan: TrainingPlan) -> None:
+        self._mark(os.path.basename(self.bundle_path(plan)), self.features_version())

@@ -99,6 +99,17 @@ GRIDS = T.StructType([
     T.StructField("submitted_at", T.TimestampType()),
 ])
 
+GRID_UPLOADS = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("series_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("round", T.IntegerType()),
+    T.StructField("history_years", T.ArrayType(T.IntegerType())),
+    T.StructField("header", T.ArrayType(T.StringType())),
+    T.StructField("lines", T.ArrayType(T.ArrayType(T.StringType()))),
+    T.StructField("uploaded_at", T.TimestampType()),
+])
+
 # The driver-race fact table: one row per driver per completed race.
 ENTRIES = T.StructType([
     T.StructField("series_id", T.LongType()),
@@ -134,5 +145,6 @@ TABLES: dict[str, T.StructType] = {
     "calendar": CALENDAR,
     "circuits": CIRCUITS,
     "grids": GRIDS,
+    "grid_uploads": GRID_UPLOADS,
     "entry_feed": ENTRY_FEED,
 }

@@ -38,34 +38,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return df
 
 
-def laps(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, data_dir, "laps", fmt)
-
-
-def session_results(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, data_dir, "session_results", fmt)
-
-
-def weather(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, data_dir, "weather", fmt)
-
-
-def calendar(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, data_dir, "calendar", fmt)
-
-
-def circuits(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, data_dir, "circuits", fmt)
-
-
-def grids(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, data_dir, "grids", fmt)
-
-
-def entry_feed(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, data_dir, "entry_feed", fmt)
-
-
 class RawTables:
     """The landed tables of one input folder, read lazily."""
 
@@ -73,18 +45,24 @@ class RawTables:
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self._versions: dict[str, str] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return read_table(self.spark, self.data_dir, name, self.fmt)
         raise AttributeError(name)
 
-    def has(self, name: str) -> bool:
-        return os.path.exists(table_path(self.data_dir, name, self.fmt))
-
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], TABLES[name])
+    def files_version(self, name: str) -> str:
+        """Changes whenever a file of the table is added, removed or rewritten.
+
+        Only the files' paths, sizes and times are read; each is read once per object.
+        """
+        if name not in self._versions:
+            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                     .load(table_path(self.data_dir, name, self.fmt)))
+            seen = files.agg(F.count("path"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+            self._versions[name] = "-".join(map(str, seen.first()))
+        return self._versions[name]
 
 
 def small_dimension(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

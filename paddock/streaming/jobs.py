@@ -11,6 +11,8 @@ streaming state, hold what has been seen.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from paddock.plans.intake import new_rounds
 from paddock.sources.schemas import ENTRY_FEED, GRIDS, LAPS
 from paddock.sources.store import Store
 
+DRIVER_IN_RACE = ["series_id", "year", "round", "driver_number"]
+LAP_ROWS = ("series_id long, driver_number string, lap_number int, lap_time_ms long, pit_out_ms long, "
+            "year int, round int")
+
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, max_files: int | None = None):
     writer = query_builder.option("checkpointLocation", checkpoint)
@@ -36,6 +42,8 @@ def stream_rounds(spark: SparkSession, landing_dir: str, store: Store, checkpoin
     Files are taken oldest first; within a batch each unseen race comes from
     the earliest-landed file holding it, and races already stored (also by
     an earlier batch) are skipped by an anti-join against the stored table.
+    The rows of a batch are settled before any is appended, so a batch that is
+    run again after a stop completes the races it had begun.
     """
     reader = spark.readStream.schema(ENTRY_FEED)
     if max_files_per_batch:
@@ -47,9 +55,11 @@ def stream_rounds(spark: SparkSession, landing_dir: str, store: Store, checkpoin
         marker = store.path(f"_stream_applied/batch={batch_id}")
         if store.exists(f"_stream_applied/batch={batch_id}/_SUCCESS"):
             return
-        rows = new_rounds(batch, store.read_entries())
-        rows.write.mode("overwrite").parquet(staged)
-        store.append_entries(spark.read.parquet(staged))
+        if not store.exists(f"_stream_incoming/batch={batch_id}/_SUCCESS"):
+            new_rounds(batch, store.read_entries()).write.mode("overwrite").parquet(staged)
+        # Nonempty only for rows that an append cut short has not stored.
+        missing = spark.read.parquet(staged).join(store.read_entries(), DRIVER_IN_RACE, "left_anti")
+        store.append_entries(missing)
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(marker)
 
     _run(feed.writeStream.foreachBatch(apply), checkpoint)
@@ -64,12 +74,14 @@ def stream_lap_stats(spark: SparkSession, landing_dir: str, store: Store, checkp
     them under its batch id; the statistics of the drivers it touched are
     recomputed from all stored lap rows and written as that batch's update.
     Copies of a lap that arrive in different batches fold in that recompute.
+    The stored laps are partitioned by season and round, so a batch opens only
+    those it touched.
     """
     reader = spark.readStream.schema(LAPS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     laps = reader.parquet(landing_dir)
-    key = ["series_id", "year", "round", "driver_number"]
+    key = DRIVER_IN_RACE
     lap_rows = store.path("lap_rows")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -77,9 +89,13 @@ def stream_lap_stats(spark: SparkSession, landing_dir: str, store: Store, checkp
             F.min("lap_time_ms").alias("lap_time_ms"),
             F.max("pit_out_ms").alias("pit_out_ms"),
         )
-        folded.write.mode("overwrite").parquet(os.path.join(lap_rows, f"batch={batch_id}"))
-        touched = folded.select(*key).distinct()
-        stored = spark.read.parquet(lap_rows).drop("batch").join(touched, key, "left_semi")
+        mine = os.path.join(lap_rows, f"batch={batch_id}")
+        folded.repartition("series_id", "year", "round").write.mode("overwrite").partitionBy("year", "round").parquet(mine)
+        touched = spark.read.schema(LAP_ROWS).parquet(mine).select(*key).distinct()
+        rounds = [(F.col("year") == r["year"]) & (F.col("round") == r["round"])
+                  for r in touched.select("year", "round").distinct().collect()]
+        stored = (spark.read.schema(LAP_ROWS).parquet(lap_rows)
+                  .where(reduce(or_, rounds, F.lit(False))).join(touched, key, "left_semi"))
         update = _stats_from_lap_rows(stored)
         update.write.mode("overwrite").parquet(store.path(f"lap_stat_updates/batch={batch_id}"))
 
@@ -88,7 +104,7 @@ def stream_lap_stats(spark: SparkSession, landing_dir: str, store: Store, checkp
 
 
 def _stats_from_lap_rows(rows: DataFrame) -> DataFrame:
-    key = ["series_id", "year", "round", "driver_number"]
+    key = DRIVER_IN_RACE
     per_lap = rows.groupBy(*key, "lap_number").agg(
         F.min("lap_time_ms").alias("lap_ms"),
         F.max(F.col("pit_out_ms").isNotNull().cast("int")).alias("pit_out"),
@@ -102,8 +118,7 @@ def _stats_from_lap_rows(rows: DataFrame) -> DataFrame:
 
 def current_lap_stats(spark: SparkSession, store: Store) -> DataFrame:
     """The lap statistics as of the latest processed batch."""
-    rows = spark.read.parquet(store.path("lap_rows")).drop("batch")
-    return _stats_from_lap_rows(rows)
+    return _stats_from_lap_rows(spark.read.schema(LAP_ROWS).parquet(store.path("lap_rows")))
 
 
 def stream_grid_scoring(spark: SparkSession, landing_dir: str, store: Store, checkpoint: str,
