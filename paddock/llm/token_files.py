@@ -13,6 +13,8 @@ chunk holds.
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -49,9 +51,12 @@ def _store(source, end_id: int):
         from tokenizers import Tokenizer
 
         splitter, model = Splitter(source.value), Tokenizer.from_str(source.value).model
-        by_piece = Remembered(lambda piece: [t.id for t in model.tokenize(piece)])
-        known = Remembered(lambda chunk: np.array(
-            [i for p in splitter.pieces(chunk) for i in ([p] if isinstance(p, int) else by_piece[p])], "<u4").tobytes())
+        def stored(piece: str | int) -> bytes:
+            ids = [piece] if isinstance(piece, int) else [t.id for t in model.tokenize(piece)]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        by_piece = Remembered(stored)
+        known = Remembered(lambda chunk: b"".join([by_piece[p] for p in splitter.pieces(chunk)]))
         end = np.array([end_id], "<u4").tobytes()
         shard, chunk = TaskContext.get().partitionId(), 0
         docs, texts = [], []
