@@ -253,6 +253,29 @@ def point_in_time_adaptation(entries: DataFrame, rules: Rules = DEFAULT_RULES) -
     return joined.select(*RACE, "driver_abbr", "team", score.alias("adaptation_score"))
 
 
+def adaptation_before_each_race(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per reset-season race and team, the adaptation score that scoring would
+    use if only the series' earlier races were stored.
+
+    The score fills gaps with season means and series medians, which move with
+    every race; so each race has its own copy of the earlier entries, at most a
+    season's rounds of copies.  ``series_id`` names the series together with the race.
+    """
+    from paddock.operators.features import adaptation_score, form_backfill
+
+    races = entries.where(F.col("year") == rules.reset_year).select("series_id", F.col("round").alias("before")).distinct()
+    own = F.struct("series_id", "before")
+    history = entries.join(races, "series_id").where(
+        (F.col("year") < rules.reset_year) | ((F.col("year") == rules.reset_year) & (F.col("round") < F.col("before")))
+    ).withColumn("series_id", own).drop("before")
+    targets = races.select(own.alias("target_id"), own.alias("series_id"), F.lit(rules.reset_year).alias("year"),
+                           F.col("before").alias("round"))
+    scores = adaptation_score(history, form_backfill(history, rules), rules)
+    return latest_adaptation(targets, scores, history, rules).select(
+        F.col("target_id.series_id").alias("series_id"), F.lit(rules.reset_year).alias("year"),
+        F.col("target_id.before").alias("round"), "team", "adaptation_score")
+
+
 def scoring_features(lines: DataFrame, targets: DataFrame, history: DataFrame,
                      circuits: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES,
                      point_in_time: bool = False, fill: float | None = 0.0) -> DataFrame:

@@ -314,3 +314,35 @@ def winner_signals(features: DataFrame, probs: DataFrame, key: str = "grid_id",
     )
     clamped = F.when(scaled < 0, 0.0).when(scaled > 1, 1.0).otherwise(scaled)
     return chosen.select(key, "feature", "line_no", "value", (1.0 - clamped).alias("signal"))
+
+
+def feature_skew(training: DataFrame, scoring: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Per series and feature, how the values of the same entries differ between two tables."""
+    pairs = training.select(*RACE, "driver_abbr", *[F.col(c).alias(f"__{c}") for c in features]) \
+        .join(scoring.select(*RACE, "driver_abbr", *features), RACE + ["driver_abbr"])
+
+    def compared(name: str):
+        off = F.abs(F.col(f"__{name}") - F.col(name))
+        return F.struct(F.lit(name).alias("feature"), F.count(F.lit(1)).alias("entries"),
+                        F.avg(F.when(off <= 1e-9, 1.0).otherwise(0.0)).alias("equal_share"),
+                        F.avg(f"__{name}").alias("mean_training"), F.avg(name).alias("mean_scoring"),
+                        F.avg(off).alias("mean_abs_diff"), F.max(off).alias("max_abs_diff")).alias(name)
+
+    return pairs.groupBy("series_id").agg(*map(compared, features)).select("series_id", F.inline(F.array(*features)))
+
+
+def season_outlook(forecasts: DataFrame, standings: DataFrame) -> DataFrame:
+    """Total each driver's win share over a season's events, run or still to come.
+
+    ``forecasts`` has one row per event and driver with ``win_share`` and
+    ``stored``; ``standings`` has the drivers' ``points`` so far.
+    """
+    run = F.col("stored")
+    share = lambda when: F.coalesce(F.sum(F.when(when, F.col("win_share"))), F.lit(0.0))
+    totals = forecasts.groupBy("series_id", "driver_abbr").agg(
+        F.count_if(run).cast("int").alias("races_run"), F.count_if(~run).cast("int").alias("races_to_come"),
+        share(run).alias("win_share_run"), share(~run).alias("win_share_to_come"), F.sum("win_share").alias("win_share_total"))
+    order = Window.partitionBy("series_id").orderBy(F.desc("win_share_total"), "driver_abbr")
+    return totals.join(standings.select("series_id", "driver_abbr", "points"), ["series_id", "driver_abbr"], "left").select(
+        "series_id", "driver_abbr", F.coalesce("points", F.lit(0.0)).alias("points"), "races_run", "races_to_come",
+        "win_share_run", "win_share_to_come", "win_share_total", F.row_number().over(order).cast("int").alias("predicted_rank"))

@@ -1,9 +1,9 @@
 """Taking in finished races after the fact table was built.
 
-The stored entries are append-only: a race is added once, from the
-earliest-landed file that holds it, and never updated.  Whether a race is
-already stored is a left-anti join on the race key, so repeating an intake
-adds nothing.
+An intake adds a race once, from the earliest-landed file that holds it.
+Whether a race is already stored is a left-anti join on the race key, so
+repeating an intake adds nothing.  Files that correct a race take effect only
+through :func:`apply_corrections`.
 """
 
 from __future__ import annotations
@@ -25,16 +25,25 @@ def live_store(ws, name: str) -> Store:
     return store
 
 
-def first_landing(feed: DataFrame) -> DataFrame:
-    """Each feed race's rows from the earliest-landed file holding it (ties by
-    file name), with re-sent copies of a row folded."""
-    first = feed.groupBy(*RACE).agg(
-        F.min(F.struct("landed_at", "file_name")).alias("__first")
-    ).select(*RACE, F.col("__first.file_name").alias("file_name"))
-    rows = feed.join(first, RACE + ["file_name"], "left_semi")
+def _landing(feed: DataFrame, pick) -> DataFrame:
+    """Each feed race's rows from one file that holds it, with re-sent copies of a row folded."""
+    one = feed.groupBy(*RACE).agg(
+        pick(F.struct("landed_at", "file_name")).alias("__one")
+    ).select(*RACE, F.col("__one.file_name").alias("file_name"))
+    rows = feed.join(one, RACE + ["file_name"], "left_semi")
     return rows.dropDuplicates(RACE + ["driver_number"])
 
 
+def first_landing(feed: DataFrame) -> DataFrame:
+    """Each feed race as its earliest-landed file has it (ties by file name)."""
+    return _landing(feed, F.min)
+
+
+def latest_landing(feed: DataFrame) -> DataFrame:
+    """Each feed race as its latest-landed file has it (ties to the greatest file name)."""
+    return _landing(feed, F.max)
+
+
 def new_rounds(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Feed races not yet stored, each from its earliest-landed file."""
     stored_races = stored.select(*RACE).distinct()
@@ -76,3 +85,35 @@ def append_race(ws, store: Store, feed: DataFrame, series_id: int, year: int, ra
         rows.select(*ENTRY_COLUMNS).write.mode("overwrite").parquet(staged)
         store.append_entries(store.spark.read.parquet(staged))
     return {"series_id": int(series_id), "year": int(year), "round": int(race)}
+
+
+def apply_corrections(store: Store, feed: DataFrame) -> DataFrame:
+    """Replace every stored race that the feed holds by its latest-landed rows.
+
+    Returns one row per race and driver found before or after: how many files
+    hold the race, the position and points before and after, and whether
+    anything changed.  A driver who is absent on one side has nulls there and
+    counts as changed.  Only the seasons of these races are rewritten; a
+    second call changes nothing.
+    """
+    driver = RACE + ["driver_number"]
+    stored, latest = store.read_entries(), latest_landing(feed).select(*ENTRY_COLUMNS)
+    races = feed.groupBy(*RACE).agg(F.count_distinct("file_name").cast("int").alias("files"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*driver, F.lit(True).alias(name), F.col("driver_abbr").alias(f"{name}_abbr"),
+                           F.col("final_position").alias(f"{name}_position"), F.col("points").alias(f"{name}_points"))
+
+    both = side(stored.join(races, RACE, "left_semi"), "old").join(side(latest, "new"), driver, "full")
+    same = F.col("old").eqNullSafe(F.col("new")) & F.col("old_position").eqNullSafe(F.col("new_position")) \
+        & F.col("old_points").eqNullSafe(F.col("new_points"))
+    report = store.write_table("corrections", both.join(races, RACE).select(
+        *driver, F.coalesce("new_abbr", "old_abbr").alias("driver_abbr"), "files",
+        "old_position", "new_position", "old_points", "new_points", (~same).alias("changed")))
+
+    seasons = stored.join(races.select("year").distinct(), "year", "left_semi")
+    staged = store.path("_corrected")
+    seasons.join(races, RACE, "left_anti").select(*ENTRY_COLUMNS).unionByName(latest) \
+        .write.mode("overwrite").parquet(staged)
+    store.write_entries(store.spark.read.parquet(staged))
+    return report

@@ -277,15 +277,16 @@ def _of_series(rows: DataFrame, targets: DataFrame) -> DataFrame:
     return rows.join(targets.select("series_id").distinct(), "series_id", "left_semi")
 
 
-def _grid_inputs(ws: Workspace, grid_rows: DataFrame | None = None):
-    """Lines and targets of the submissions, and the entries of their series.
+def grid_inputs(ws: Workspace, grid_rows: DataFrame | None = None, entries: DataFrame | None = None):
+    """Lines and targets of the submissions, and the entries of their series
+    (of the stored ones unless given).
 
     Every lookup starts from the lines and targets, so they are worked out once.
     """
     checkpoint_dir(ws.spark)
     found = grids.scoring_targets(ws.raw.grids if grid_rows is None else grid_rows, ws.raw.calendar)
     lines, targets = (f.checkpoint() for f in found)
-    return lines, targets, _of_series(ws.entries(), targets)
+    return lines, targets, _of_series(ws.entries() if entries is None else entries, targets)
 
 
 def _adaptation_scores(ws: Workspace, targets: DataFrame) -> DataFrame:
@@ -294,32 +295,32 @@ def _adaptation_scores(ws: Workspace, targets: DataFrame) -> DataFrame:
 
 def form_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    _, targets, history = _grid_inputs(ws)
+    _, targets, history = grid_inputs(ws)
     lines = ws.raw.grids.select(F.col("grid_id").alias("target_id"), "driver_abbr")
     return asof.form_as_of(targets, lines, history, ws.rules).withColumnRenamed("target_id", "grid_id")
 
 
 def constructor_rank_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    _, targets, history = _grid_inputs(ws)
+    _, targets, history = grid_inputs(ws)
     return asof.constructor_rank_as_of(targets, history).withColumnRenamed("target_id", "grid_id")
 
 
 def circuit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    _, targets, history = _grid_inputs(ws)
+    _, targets, history = grid_inputs(ws)
     return asof.circuit_history(targets, history).withColumnRenamed("target_id", "grid_id")
 
 
 def latest_adaptation(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    _, targets, history = _grid_inputs(ws)
+    _, targets, history = grid_inputs(ws)
     scores = _adaptation_scores(ws, targets)
     return asof.latest_adaptation(targets, scores, history, ws.rules).withColumnRenamed("target_id", "grid_id")
 
 
 def _scoring_features(ws: Workspace) -> DataFrame:
-    lines, targets, history = _grid_inputs(ws)
+    lines, targets, history = grid_inputs(ws)
     scores = _adaptation_scores(ws, targets)
     return asof.scoring_features(lines, targets, history, ws.raw.circuits, scores, ws.rules)
 
@@ -328,7 +329,7 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scoring_features(Workspace(spark, data_dir)).withColumnRenamed("target_id", "grid_id")
 
 
-def _race_targets(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def race_targets(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every stored race as a target; its entries, in grid order, as lines."""
     target_id = F.struct(*[F.col(c) for c in RACE])
     targets = entries.groupBy(*RACE).agg(F.any_value("event_name").alias("event_name")) \
@@ -349,7 +350,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     median of the series' rows of earlier races, and is null without any."""
     ws = Workspace(spark, data_dir)
     entries = ws.entries()
-    targets, lines = _race_targets(entries)
+    targets, lines = race_targets(entries)
     scores = asof.point_in_time_adaptation(entries, ws.rules)
     f = asof.scoring_features(lines, targets, entries, ws.raw.circuits, scores, ws.rules,
                               point_in_time=True, fill=None).drop("pit_stop_count")
@@ -417,7 +418,7 @@ def tune_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _ensure_bundle(ws: Workspace) -> models.Bundle:
+def ensure_bundle(ws: Workspace) -> models.Bundle:
     plan = training_plan(ws.spark)
     path = ws.bundle_path(plan)
     if not ws.has_bundle(plan):
@@ -471,7 +472,7 @@ def train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    bundle = _ensure_bundle(ws)
+    bundle = ensure_bundle(ws)
     imp = bundle.importances(spark)
     imp.write.mode("overwrite").parquet(ws.store.path("feature_importance"))
     return ws.store.read_table("feature_importance").orderBy("member", F.desc("importance"))
@@ -483,37 +484,42 @@ def _score_lines(bundle: models.Bundle, features: DataFrame, field: list[str],
     return ranking.rank_field(scored, field, "podium_probability", tie_break)
 
 
+def submission_forecasts(lines: DataFrame, scored: DataFrame, *extra: str) -> DataFrame:
+    """Ranked forecast of each submitted grid line; ``extra`` columns come from ``scored``."""
+    ranked = ranking.rank_field(scored, ["target_id"])
+    out = ranked.join(lines.select("target_id", "line_no", "grid_id", "series_id", "year", "round",
+                                   F.col("grid_position").alias("__grid")), ["target_id", "line_no"])
+    return ranking.round_probabilities(out).select(
+        "grid_id", "line_no", "series_id", "year", "round", F.col("driver_abbr").alias("driver"), "team",
+        F.col("__grid").alias("grid_position"), "podium_probability", "win_probability",
+        "predicted_position", "ci_lower", "ci_upper", *extra,
+    )
+
+
 def score_submissions(ws: Workspace, bundle: models.Bundle, grid_rows: DataFrame) -> DataFrame:
     """Prediction rows of every valid, resolved submission in ``grid_rows``.
 
     A submission's rows depend only on its own lines, the stored history and
     the bundle, so any split of the submissions gives the same rows.
     """
-    lines, targets, history = _grid_inputs(ws, grid_rows)
+    lines, targets, history = grid_inputs(ws, grid_rows)
     f = asof.scoring_features(lines, targets, history, ws.raw.circuits, _adaptation_scores(ws, targets), ws.rules)
-    ranked = _score_lines(bundle, f, ["target_id"], [F.col("line_no")])
-    out = ranked.join(lines.select("target_id", "line_no", "grid_id", "series_id", "year", "round",
-                                   F.col("grid_position").alias("__grid")), ["target_id", "line_no"])
-    return ranking.round_probabilities(out).select(
-        "grid_id", "line_no", "series_id", "year", "round", F.col("driver_abbr").alias("driver"), "team",
-        F.col("__grid").alias("grid_position"), "podium_probability", "win_probability",
-        "predicted_position", "ci_lower", "ci_upper",
-    )
+    return submission_forecasts(lines, bundle.score(f))
 
 
 def predict_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid, resolved grid submission with the saved bundle."""
     ws = Workspace(spark, data_dir)
-    bundle = _ensure_bundle(ws)
+    bundle = ensure_bundle(ws)
     return ws.store.write_table("predictions", score_submissions(ws, bundle, ws.raw.grids))
 
 
 def backtest_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored race as of its start, to set against its result."""
     ws = Workspace(spark, data_dir)
-    bundle = _ensure_bundle(ws)
+    bundle = ensure_bundle(ws)
     entries = ws.entries()
-    targets, lines = _race_targets(entries)
+    targets, lines = race_targets(entries)
     scores = asof.point_in_time_adaptation(entries, ws.rules)
     f = asof.scoring_features(lines, targets, entries, ws.raw.circuits, scores, ws.rules, point_in_time=True)
     ranked = _score_lines(bundle, f, ["target_id"], [F.col("line_no")])
@@ -526,7 +532,7 @@ def backtest_races(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_from_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each race with a qualifying session, its grid built from it."""
     ws = Workspace(spark, data_dir)
-    bundle = _ensure_bundle(ws)
+    bundle = ensure_bundle(ws)
     entries = ws.entries()
     grid = ingest.grid_from_qualifying(ws.raw.session_results, ws.raw.laps)
     order = Window.partitionBy(*RACE).orderBy(F.col("quali_position").asc_nulls_last(), "driver_abbr")
@@ -562,7 +568,7 @@ def calibration_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast against actual podium rate in ten probability bands, on races
     that neither the models nor their calibration had seen."""
     ws = Workspace(spark, data_dir)
-    bundle = _ensure_bundle(ws)
+    bundle = ensure_bundle(ws)
     path = ws.bundle_path(training_plan(spark))
     held_out = {m: spark.read.parquet(f"{path}/held_out/{m}") for m in models.MEMBERS}
     rows = models.unseen_probabilities(held_out, bundle.weights)
@@ -582,7 +588,7 @@ def predict_grid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values that a file gives for features replace the computed ones."""
     ws = Workspace(spark, data_dir)
-    bundle = _ensure_bundle(ws)
+    bundle = ensure_bundle(ws)
     files = ws.raw.grid_uploads
     given = import_grid_uploads(spark, data_dir)
     events = ingest.unique_calendar(ws.raw.calendar).select(*RACE, "event_name")
@@ -613,7 +619,7 @@ def winner_top_features(spark: SparkSession, data_dir: str, top: int = 5) -> Dat
     """Per scored grid: the favourite and the five features that carry the
     most weight in the blended model (importance weighted by blend share)."""
     ws = Workspace(spark, data_dir)
-    bundle = _ensure_bundle(ws)
+    bundle = ensure_bundle(ws)
     preds = predict_races(spark, data_dir)
     fav = preds.groupBy("grid_id").agg(
         F.min_by(F.struct("driver", "team", "podium_probability"),

@@ -178,7 +178,7 @@ def test_saved_bundle_scores_identically_and_forecast_laws(spark, sf_dir):
     spark.conf.set("spark.paddock.train.treesCap", "3")
     try:
         ws = Workspace(spark, sf_dir)
-        bundle = queries._ensure_bundle(ws)
+        bundle = queries.ensure_bundle(ws)
         preds = queries.predict_races(spark, sf_dir)
         assert preds.where((F.col("podium_probability") < 0) | (F.col("podium_probability") > 1)).count() == 0
         per_grid = preds.groupBy("grid_id").agg(
