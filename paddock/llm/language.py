@@ -185,7 +185,8 @@ def fit_language(docs: DataFrame, learn: Column | None = None) -> LanguageModel:
     """Train on ``text`` and ``lang`` of documents; ``learn`` keeps rows for testing.
 
     At most ``SAMPLE_ROWS`` documents of each language are used, chosen by a hash of
-    ``doc_id``, and a stretch of ``SAMPLE_CHARACTERS`` from each.
+    ``doc_id``, and a stretch of ``SAMPLE_CHARACTERS`` from each.  Their ids, so few for
+    any number of documents, go to all tasks, and no other text is moved.
     """
     able = docs.select("doc_id", "lang", F.length("text").alias("size")).where("lang is not null and size > 0")
     if learn is not None:
@@ -193,7 +194,7 @@ def fit_language(docs: DataFrame, learn: Column | None = None) -> LanguageModel:
     chosen = (able.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
               .where(F.col("turn") <= SAMPLE_ROWS).select("doc_id"))
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
-    rows = (docs.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi")
+    rows = (docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
             .select("doc_id", "lang", F.substring("text", place.cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text")).toPandas()
             .sort_values(["doc_id", "text"]))
     return train(rows.text.tolist(), rows.lang.tolist())
