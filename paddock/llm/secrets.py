@@ -3,8 +3,8 @@
 A worklist starts with the text itself.  Every layer taken from it is searched for
 secrets, then unwrapped: URL and Unicode escapes are replaced throughout the layer,
 and Base64 runs that decode to text, directly or through gzip or zlib, become layers of
-their own.  New layers join the worklist until none is left; a layer seen before is
-not searched again, so cycles end.  Each layer knows where its characters come from,
+their own.  New layers join the worklist until none is left; a layer with the same text
+from the same place is not searched again, so cycles end.  Each layer knows where its characters come from,
 and what is found in it is reported as a span of the original text.
 """
 
@@ -86,8 +86,9 @@ def _replaced(layer: Layer, sign: str, pattern: re.Pattern) -> Layer | None:
         nonlocal size
         if piece:
             parts.append(piece)
-            begins.append(size)
-            origins.append(origin)
+            if not origins or origin[2] or origin != origins[-1]:
+                begins.append(size)
+                origins.append(origin)
             size += len(piece)
 
     def copy(start: int, end: int):
@@ -138,7 +139,7 @@ def scan(text: str) -> list[tuple[int, int, int, str, bool]]:
         return []
     plain = set(find_secrets(text))
     found = set(plain)
-    seen = {text}
+    seen = set()
     work = [Layer(text, [0], [(0, len(text), True)])]
     while work:
         layer = work.pop()
@@ -150,7 +151,7 @@ def scan(text: str) -> list[tuple[int, int, int, str, bool]]:
             if inner:
                 opened.append(Layer(inner, [0], [(*layer.span(m.start(), m.end()), False)]))
         for new in opened:
-            key = new and (new.text if new.origins[0][2] or len(new.origins) > 1 else (new.text, new.origins[0]))
+            key = new and (new.text, *new.begins, *new.origins)
             if new and new.text and key not in seen:
                 seen.add(key)
                 work.append(new)
