@@ -2,19 +2,23 @@
 
 A worklist starts with the text itself.  Every layer taken from it is searched for
 secrets, then unwrapped: URL and Unicode escapes are replaced throughout the layer,
-and Base64 runs that decode to text, directly or through gzip or zlib, become layers of
-their own.  New layers join the worklist until none is left; a layer with the same text
-from the same place is not searched again, so cycles end.  Each layer knows where its characters come from,
+and what Base64 runs and compressed streams hold becomes layers of its own.  New layers
+join the worklist until none is left; a layer with the same content from the same place
+is not searched again, so cycles end.  Each layer knows where its characters come from,
 and what is found in it is reported as a span of the original text.
+
+Layers are bytes, so that content need not be text throughout.  All that is searched for
+is ASCII; in the original text every other character stands as one question mark, which
+keeps positions in code points.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,28 +29,36 @@ from paddock.llm.wordhash import slices
 
 # Each kind of secret: its pattern, the group whose length counts, and the least length.
 KINDS = {
-    "assign": (re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 12),
-    "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),
-    "hex": (re.compile("[0-9a-f]{16,}"), 0, 16),
+    "assign": (re.compile(rb"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 12),
+    "access": (re.compile(b"AKIA[A-Z0-9]+"), 0, 18),
+    "hex": (re.compile(b"[0-9a-f]{16,}"), 0, 16),
 }
-_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
+_NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _ESCAPES = {
-    "%": re.compile(r"(?:%[0-9A-Fa-f]{2})+"),
-    "\\": re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u\{[0-9A-Fa-f]{1,6}\})+"),
-    "&#": re.compile(r"(?:&#[0-9]{1,7};)+|(?:&#[xX][0-9A-Fa-f]{1,6};)+"),
+    b"%": re.compile(rb"(?:%[0-9A-Fa-f]{2})+"),
+    b"\\": re.compile(rb"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u\{[0-9A-Fa-f]{1,6}\})+"),
+    b"&#": re.compile(rb"(?:&#[0-9]{1,7};)+|(?:&#[xX][0-9A-Fa-f]{1,6};)+"),
 }
-_BASE64 = re.compile("[A-Za-z0-9+/_-]{22,}={0,2}")     # 22 letters hold the shortest secret
+_BASE64 = re.compile(rb"[A-Za-z0-9+/_-]{22,}={0,2}")     # 22 letters hold the shortest secret
+# The same over several lines.  A line that goes on after the letters is prose, unless padding ends them.
+_WRAPPED = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++"
+                      rb"(?:[\x20\t]*+\r?\n[\x20\t]*+(?=[A-Za-z0-9+/_-]++(?:=|(?![\x20\t]++\S)))[A-Za-z0-9+/_-]++)++={0,2}")
+_LINE = re.compile(rb"\S+")
+_STANDARD = bytes.maketrans(b"-_", b"+/")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")      # how gzip and zlib streams begin
+# Content without either of these holds no secret, however it is encoded.
+_PROMISING = re.compile(rb"[\x20-\x7e]{16}|" + _PACKED.pattern)
 UNPACKED_BYTES = 32 << 20   # what one compressed run may unpack to; guards against archive bombs
 SPANS = "array<struct<start:int,order:int,end:int,kind:string,base:boolean>>"
 
 
 @dataclass
 class Layer:
-    """A decoded text; ``begins`` and ``origins`` map its stretches to the original.
+    """Decoded content; ``begins`` and ``origins`` map its stretches to the original.
 
     A stretch is copied character by character, or stands for one span as a whole.
     """
-    text: str
+    text: bytes
     begins: list[int]
     origins: list[tuple[int, int, bool]]
 
@@ -58,7 +70,7 @@ class Layer:
         return first, low + end - self.begins[b] if copied else high
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
+def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
     """The secrets that stand in a text as they are, kind by kind."""
     found = []
     lowered = text.lower()
@@ -69,20 +81,19 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _unescape(sign: str, run: str) -> str:
-    if sign == "%":
-        return binascii.unhexlify(run.replace("%", "")).decode("utf-8", "replace")
-    base = 10 if sign == "&#" and run[2] not in "xX" else 16
-    codes = [int(c, base) for c in re.findall(r"[0-9A-Fa-f]+", re.sub(r"\\u|\\x|&#[xX]?", " ", run))]
-    joined = "".join(chr(c) if c < 0x110000 else "�" for c in codes)
-    return joined.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+def _unescape(sign: bytes, run: bytes) -> bytes:
+    if sign == b"%":
+        return binascii.unhexlify(run.replace(b"%", b""))
+    base = 10 if sign == b"&#" and run[2] not in b"xX" else 16
+    codes = [int(c, base) for c in re.findall(rb"[0-9A-Fa-f]+", re.sub(rb"\\u|\\x|&#[xX]?", b" ", run))]
+    return bytes(c if c < 256 else 63 for c in codes)
 
 
-def _replaced(layer: Layer, sign: str, pattern: re.Pattern) -> Layer | None:
+def _replaced(layer: Layer, sign: bytes, pattern: re.Pattern) -> Layer | None:
     """The layer with one sort of escape decoded, or None where there is none."""
     parts, begins, origins, at, size = [], [], [], 0, 0
 
-    def add(piece: str, origin: tuple[int, int, bool]):
+    def add(piece: bytes, origin: tuple[int, int, bool]):
         nonlocal size
         if piece:
             parts.append(piece)
@@ -107,49 +118,68 @@ def _replaced(layer: Layer, sign: str, pattern: re.Pattern) -> Layer | None:
     if not at:
         return None
     copy(at, len(layer.text))
-    return Layer("".join(parts), begins, origins)
+    return Layer(b"".join(parts), begins, origins)
 
 
-def _unpacked(run: str) -> str | None:
-    """The text in a Base64 run, through any compressed layers; None if it holds none."""
-    letters = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(letters) % 4 == 1:
-        return None
-    data = base64.b64decode(letters + "=" * (-len(letters) % 4))
-    passed = set()
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
+def _decoded(layer: Layer, run: re.Match) -> Iterator[Layer]:
+    """What a Base64 run holds, read from each of its first four letters.
+
+    Other letters, as of a path, may stand before the encoded content.  Each line of
+    the run is a stretch of its own.
+    """
+    letters = run[0].translate(_STANDARD, b"\r\n\t =")
+    for skipped in range(4):
+        size = len(letters) - skipped
+        size -= size % 4 == 1
+        data = binascii.a2b_base64(letters[skipped:skipped + size] + b"=" * (-size % 4))
+        if not _PROMISING.search(data):
+            continue
+        begins, origins, before = [], [], -skipped
+        for line in _LINE.finditer(layer.text, run.start(), run.end()):
+            origin = (*layer.span(line.start(), line.end()), False)
+            if not origins or origin != origins[-1]:
+                begins.append(max(0, -(-3 * before // 4)))
+                origins.append(origin)
+            before += line.end() - line.start()
+        yield Layer(data, begins, origins)
+
+
+def _unpacked(layer: Layer) -> Iterator[Layer]:
+    """What the compressed streams in a layer hold, as far as they are sound."""
+    start = _PACKED.search(layer.text)
+    while start:
+        stream = zlib.decompressobj(47)
+        end = start.start() + 1
         try:
-            inner = zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
+            content = stream.decompress(memoryview(layer.text)[start.start():], UNPACKED_BYTES)
         except zlib.error:
-            break
-        passed.add(data)
-        if inner in passed:
-            break
-        data = inner
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+            content = b""
+        if stream.eof:
+            end = len(layer.text) - len(stream.unused_data)
+        if _PROMISING.search(content):
+            yield Layer(content, [0], [(*layer.span(start.start(), end if stream.eof else len(layer.text)), False)])
+        start = _PACKED.search(layer.text, end)
 
 
 def scan(text: str) -> list[tuple[int, int, int, str, bool]]:
     """All spans of secrets: start, order of the kind, end, kind, and whether it stands there plainly."""
     if not text:
         return []
-    plain = set(find_secrets(text))
+    first = Layer(text.encode("ascii", "replace"), [0], [(0, len(text), True)])
+    plain = set(find_secrets(first.text))
     found = set(plain)
     seen = set()
-    work = [Layer(text, [0], [(0, len(text), True)])]
+    work = [first]
     while work:
         layer = work.pop()
-        if layer.text is not text:
+        if layer is not first:
             found.update((kind, *layer.span(start, end)) for kind, start, end in find_secrets(layer.text))
         opened = [_replaced(layer, sign, pattern) for sign, pattern in _ESCAPES.items() if sign in layer.text]
-        for m in _BASE64.finditer(layer.text):
-            inner = _unpacked(m[0])
-            if inner:
-                opened.append(Layer(inner, [0], [(*layer.span(m.start(), m.end()), False)]))
+        for pattern in (_BASE64, _WRAPPED):
+            for run in pattern.finditer(layer.text):
+                opened += _decoded(layer, run)
+        if layer is not first:
+            opened += _unpacked(layer)
         for new in opened:
             key = new and (new.text, *new.begins, *new.origins)
             if new and new.text and key not in seen:
