@@ -1,21 +1,24 @@
 """Secrets in texts, also where they are wrapped in layers of encoding.
 
-A worklist starts with the text itself.  Every layer taken from it is searched for
-secrets, then unwrapped: URL and Unicode escapes are replaced throughout the layer,
-and what Base64 runs and compressed streams hold becomes layers of its own.  New layers
-join the worklist until none is left; a layer with the same content from the same place
-is not searched again, so cycles end.  Each layer knows where its characters come from,
+The text itself is the first layer.  Every layer is searched for secrets, then
+unwrapped: URL and Unicode escapes are replaced throughout the layer, and what Base64
+runs and compressed streams hold becomes layers of its own, until none is left.  A layer
+with the same content from the same place is not searched again, so cycles end.  Each layer knows where its characters come from,
 and what is found in it is reported as a span of the original text.
 
 Layers are bytes, so that content need not be text throughout.  All that is searched for
 is ASCII; in the original text every other character stands as one question mark, which
-keeps positions in code points.
+keeps positions in code points.  Large content is kept in nameless temporary files, so a
+small archive may unpack to any size.
 """
 
 from __future__ import annotations
 
 import binascii
+import hashlib
+import mmap
 import re
+import tempfile
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -48,17 +51,43 @@ _STANDARD = bytes.maketrans(b"-_", b"+/")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")      # how gzip and zlib streams begin
 # Content without either of these holds no secret, however it is encoded.
 _PROMISING = re.compile(rb"[\x20-\x7e]{16}|" + _PACKED.pattern)
-UNPACKED_BYTES = 32 << 20   # what one compressed run may unpack to; guards against archive bombs
+IN_MEMORY = 16 << 20    # larger content goes to a file
+PIECE_BYTES = 1 << 16   # read at a time when unpacking
 SPANS = "array<struct<start:int,order:int,end:int,kind:string,base:boolean>>"
 
 
+class Store:
+    """Content under way, in memory or, once it is large, in a file that ends with its last use."""
+
+    def __init__(self):
+        self.parts, self.size, self.file = [], 0, None
+
+    def add(self, piece: bytes | memoryview) -> None:
+        self.size += len(piece)
+        if self.file:
+            self.file.write(piece)
+            return
+        self.parts.append(piece)
+        if self.size > IN_MEMORY:
+            self.file = tempfile.TemporaryFile()
+            self.file.writelines(self.parts)
+            self.parts = []
+
+    def content(self) -> bytes | mmap.mmap:
+        if not self.file:
+            return b"".join(self.parts)
+        with self.file:
+            self.file.flush()
+            return mmap.mmap(self.file.fileno(), 0, access=mmap.ACCESS_READ)
+
+
 @dataclass
 class Layer:
     """Decoded content; ``begins`` and ``origins`` map its stretches to the original.
 
     A stretch is copied character by character, or stands for one span as a whole.
     """
-    text: bytes
+    text: bytes | mmap.mmap
     begins: list[int]
     origins: list[tuple[int, int, bool]]
 
@@ -70,15 +99,15 @@ class Layer:
         return first, low + end - self.begins[b] if copied else high
 
 
-def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
+def find_secrets(text: bytes | mmap.mmap) -> Iterator[tuple[str, int, int]]:
     """The secrets that stand in a text as they are, kind by kind."""
-    found = []
-    lowered = text.lower()
+    lowered = text.lower() if isinstance(text, bytes) else None
     for kind, (pattern, group, least) in KINDS.items():
-        if kind == "assign" and not any(name in lowered for name in _NAMES):
+        if kind == "assign" and lowered is not None and not any(name in lowered for name in _NAMES):
             continue
-        found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    return found
+        for m in pattern.finditer(text):
+            if m.end(group) - m.start(group) >= least:
+                yield kind, m.start(), m.end()
 
 
 def _unescape(sign: bytes, run: bytes) -> bytes:
@@ -91,16 +120,14 @@ def _unescape(sign: bytes, run: bytes) -> bytes:
 
 def _replaced(layer: Layer, sign: bytes, pattern: re.Pattern) -> Layer | None:
     """The layer with one sort of escape decoded, or None where there is none."""
-    parts, begins, origins, at, size = [], [], [], 0, 0
+    store, begins, origins, at = Store(), [], [], 0
 
-    def add(piece: bytes, origin: tuple[int, int, bool]):
-        nonlocal size
+    def add(piece: bytes | memoryview, origin: tuple[int, int, bool]):
         if piece:
-            parts.append(piece)
             if not origins or origin[2] or origin != origins[-1]:
-                begins.append(size)
+                begins.append(store.size)
                 origins.append(origin)
-            size += len(piece)
+            store.add(piece)
 
     def copy(start: int, end: int):
         while start < end:
@@ -108,7 +135,7 @@ def _replaced(layer: Layer, sign: bytes, pattern: re.Pattern) -> Layer | None:
             stop = min(end, layer.begins[k + 1] if k + 1 < len(layer.begins) else end)
             low, high, copied = layer.origins[k]
             shift = low + start - layer.begins[k]
-            add(layer.text[start:stop], (shift, shift + stop - start, True) if copied else (low, high, False))
+            add(memoryview(layer.text)[start:stop], (shift, shift + stop - start, True) if copied else (low, high, False))
             start = stop
 
     for m in pattern.finditer(layer.text):
@@ -118,47 +145,88 @@ def _replaced(layer: Layer, sign: bytes, pattern: re.Pattern) -> Layer | None:
     if not at:
         return None
     copy(at, len(layer.text))
-    return Layer(b"".join(parts), begins, origins)
+    return Layer(store.content(), begins, origins)
+
+
+def _base64(text: bytes | mmap.mmap, start: int, end: int, before: int) -> bytes | mmap.mmap:
+    """The bytes that Base64 letters stand for, as if ``before`` others preceded them."""
+    store, letters = Store(), b"A" * before
+    for at in range(start, end, PIECE_BYTES):
+        letters += text[at:min(at + PIECE_BYTES, end)].translate(_STANDARD, b"\r\n\t =")
+        whole = len(letters) // 4 * 4
+        store.add(binascii.a2b_base64(letters[:whole]))
+        letters = letters[whole:]
+    if len(letters) > 1:
+        store.add(binascii.a2b_base64(letters + b"=" * (4 - len(letters))))
+    return store.content()
 
 
 def _decoded(layer: Layer, run: re.Match) -> Iterator[Layer]:
-    """What a Base64 run holds, read from each of its first four letters.
+    """What a Base64 run holds, at each of the four alignments.
 
     Other letters, as of a path, may stand before the encoded content.  Each line of
     the run is a stretch of its own.
     """
-    letters = run[0].translate(_STANDARD, b"\r\n\t =")
-    for skipped in range(4):
-        size = len(letters) - skipped
-        size -= size % 4 == 1
-        data = binascii.a2b_base64(letters[skipped:skipped + size] + b"=" * (-size % 4))
+    for before in range(4):
+        data = _base64(layer.text, run.start(), run.end(), before)
         if not _PROMISING.search(data):
             continue
-        begins, origins, before = [], [], -skipped
+        begins, origins = [], []
         for line in _LINE.finditer(layer.text, run.start(), run.end()):
             origin = (*layer.span(line.start(), line.end()), False)
             if not origins or origin != origins[-1]:
-                begins.append(max(0, -(-3 * before // 4)))
+                begins.append(-(-3 * before // 4) if begins else 0)
                 origins.append(origin)
             before += line.end() - line.start()
         yield Layer(data, begins, origins)
 
 
+def _inflated(data: bytes | mmap.mmap, at: int) -> tuple[bytes | mmap.mmap, int | None]:
+    """All that a compressed stream holds, with the gzip members that follow it, and where it ends.
+
+    Of a damaged stream, what comes before the damage; its end is None.
+    """
+    store, stream = Store(), zlib.decompressobj(47)
+    while True:
+        if stream.eof:
+            at -= len(stream.unused_data)
+            if data[at:at + 3] != b"\x1f\x8b\x08":
+                return store.content(), at
+            stream = zlib.decompressobj(47)
+        piece = stream.unconsumed_tail
+        if not piece:
+            piece = data[at:at + PIECE_BYTES]
+            at += len(piece)
+        try:
+            content = stream.decompress(piece, IN_MEMORY)
+        except zlib.error:
+            return store.content(), None
+        store.add(content)
+        if not piece and not content and not stream.eof:
+            return store.content(), None
+
+
 def _unpacked(layer: Layer) -> Iterator[Layer]:
-    """What the compressed streams in a layer hold, as far as they are sound."""
+    """What the compressed streams in a layer hold."""
     start = _PACKED.search(layer.text)
     while start:
-        stream = zlib.decompressobj(47)
-        end = start.start() + 1
-        try:
-            content = stream.decompress(memoryview(layer.text)[start.start():], UNPACKED_BYTES)
-        except zlib.error:
-            content = b""
-        if stream.eof:
-            end = len(layer.text) - len(stream.unused_data)
+        content, end = _inflated(layer.text, start.start())
         if _PROMISING.search(content):
-            yield Layer(content, [0], [(*layer.span(start.start(), end if stream.eof else len(layer.text)), False)])
-        start = _PACKED.search(layer.text, end)
+            yield Layer(content, [0], [(*layer.span(start.start(), end or len(layer.text)), False)])
+        start = _PACKED.search(layer.text, end or start.start() + 1)
+
+
+def _opened(layer: Layer, packed: bool) -> Iterator[Layer]:
+    """The layers right under one, each made when it is asked for."""
+    for sign, pattern in _ESCAPES.items():
+        new = layer.text.find(sign) >= 0 and _replaced(layer, sign, pattern)
+        if new and new.text:
+            yield new
+    for pattern in (_BASE64, _WRAPPED):
+        for run in pattern.finditer(layer.text):
+            yield from _decoded(layer, run)
+    if packed:
+        yield from _unpacked(layer)
 
 
 def scan(text: str) -> list[tuple[int, int, int, str, bool]]:
@@ -169,22 +237,17 @@ def scan(text: str) -> list[tuple[int, int, int, str, bool]]:
     plain = set(find_secrets(first.text))
     found = set(plain)
     seen = set()
-    work = [first]
+    work = [_opened(first, packed=False)]
     while work:
-        layer = work.pop()
-        if layer is not first:
+        layer = next(work[-1], None)
+        if not layer:
+            work.pop()
+            continue
+        key = (hashlib.blake2b(layer.text).digest(), *layer.begins, *layer.origins)
+        if key not in seen:
+            seen.add(key)
             found.update((kind, *layer.span(start, end)) for kind, start, end in find_secrets(layer.text))
-        opened = [_replaced(layer, sign, pattern) for sign, pattern in _ESCAPES.items() if sign in layer.text]
-        for pattern in (_BASE64, _WRAPPED):
-            for run in pattern.finditer(layer.text):
-                opened += _decoded(layer, run)
-        if layer is not first:
-            opened += _unpacked(layer)
-        for new in opened:
-            key = new and (new.text, *new.begins, *new.origins)
-            if new and new.text and key not in seen:
-                seen.add(key)
-                work.append(new)
+            work.append(_opened(layer, packed=True))
     order = list(KINDS)
     return sorted((start, order.index(kind), end, kind, (kind, start, end) in plain) for kind, start, end in found)
 
