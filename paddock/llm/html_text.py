@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from paddock.llm.wordhash import slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())    # others end it
 UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas svg datalist".split())
 RAW = frozenset("script style textarea title iframe noscript xmp".split())
 # Blocks and the blank lines around them; the others only begin a new line.
@@ -61,13 +62,18 @@ def build(page: str) -> Node:
         open_.subtract(n.tag for n in stack[depth:])
         del stack[depth:]
 
+    def add_text(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip():
+            close(len(stack) - 1)
+        stack[-1].children.append(text)
+
     while at < len(page):
         m = _TOKEN.search(page, at)
         if not m:
-            stack[-1].children.append(page[at:])
+            add_text(page[at:])
             break
         if m.start() > at:
-            stack[-1].children.append(page[at:m.start()])
+            add_text(page[at:m.start()])
         at = m.end()
         tag = m[2] and m[2].lower()
         if not tag:
@@ -80,6 +86,8 @@ def build(page: str) -> Node:
                 if stack[depth].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot"):
                     break
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            close(len(stack) - 1)
         closed, barrier = CLOSES.get(tag) or (_IN_P if tag in BLOCKS else (None, None))
         if closed and any(open_[t] for t in closed):
             for depth in range(len(stack) - 1, 0, -1):
