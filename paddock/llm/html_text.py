@@ -39,7 +39,8 @@ CLOSES = {
 }
 _IN_P = ({"p"}, {"table", "td", "th", "button", "li", "dd", "div", "section", "article", "blockquote"})
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)|type\s*=\s*["']?hidden""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S++))?+""")
+_HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 _NUMBER = re.compile(r"""\b(colspan|start|value)\s*=\s*["']?(\d{1,4})""", re.I)
 WIDE = 40       # longer cells don't widen their column
 INDENT = "  "
@@ -166,6 +167,14 @@ def _numbers(attributes: str) -> dict[str, int]:
     return {name.lower(): int(n) for name, n in _NUMBER.findall(attributes)}
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an element's own attributes hide it; of attributes named twice, the first counts."""
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), value)
+    return "hidden" in values or bool(_HIDING.search(html.unescape(values.get("style", "").strip("\"'"))))
+
+
 def render(root: Node) -> str:
     """Lay a tree out as text, without recursion, so that deep nesting is no trouble."""
     sheets, tables, lists = [Sheet()], [], []
@@ -183,7 +192,7 @@ def render(root: Node) -> str:
             continue
         tag = node.tag
         if opens:
-            if tag in UNSEEN or node.attributes and _HIDDEN.search(node.attributes):
+            if tag in UNSEEN or node.attributes and _hidden(node.attributes):
                 continue
             if tag == "br":
                 sheet.end_line()
