@@ -23,9 +23,11 @@ from paddock.llm.quality import fit_quality, score_quality
 from paddock.llm.secrets import KINDS, scan_secrets, span_text
 from paddock.llm.tables import corpus_table
 from paddock.llm.token_files import read_token_ids, write_token_ids
+from paddock.llm.url_filter import ALLOW, BLOCK, judge_pages
 from paddock.session import checkpoint_dir
 
 QUALITY_THRESHOLD = 0.3
+URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -104,3 +106,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web pages to keep by the rules on their addresses and those of their aliases."""
+    rules = spark.createDataFrame(URL_RULES, "decision string, host string, path string")
+    return judge_pages(corpus_table(spark, data_dir, "pages"), rules)
