@@ -122,3 +122,38 @@ def scoring_targets(grids: DataFrame, calendar: DataFrame) -> tuple[DataFrame, D
         resolved.select("grid_id", "round", "event_name"), "grid_id", "inner"
     ).withColumn("target_id", F.col("grid_id"))
     return lines, targets
+
+
+def next_events(calendar: DataFrame, results: DataFrame, year: int) -> DataFrame:
+    """Each series' first event of the season, testing excluded, after its last race in ``results``."""
+    last = results.where(F.col("year") == year).groupBy("series_id").agg(F.max("round").alias("last"))
+    coming = unique_calendar(calendar).where((F.col("year") == year) & (F.col("event_format") != "testing")) \
+        .join(last, "series_id", "left").where(F.col("round") > F.coalesce("last", F.lit(0)))
+    return coming.groupBy("series_id", "year").agg(F.min(F.struct("round", "event_name")).alias("event")) \
+        .select("series_id", "year", "event.*")
+
+
+def best_known_grids(events: DataFrame, grids: DataFrame, calendar: DataFrame, qualifying: DataFrame,
+                     results: DataFrame) -> DataFrame:
+    """One starting grid for each of ``events`` (one per series): the latest valid submission for it,
+    else the grid from its qualifying session, else the drivers and teams of the series' latest race.
+
+    ``grid_source`` names which one it is.
+    """
+    race, line = ["series_id", "year", "round"], ["series_id", "grid_source", "line_no", "driver_abbr", "team", "grid_position", "gap_to_pole_s"]
+    lines, _ = scoring_targets(grids, calendar)
+    lines = lines.join(events.select(*race), race, "left_semi").join(submissions(grids).select("grid_id", "submitted_at"), "grid_id")
+    latest = lines.groupBy("series_id").agg(F.max_by("grid_id", F.struct("submitted_at", "grid_id")).alias("grid_id"))
+    by_number = F.row_number().over(Window.partitionBy("series_id").orderBy("driver_number"))
+    last_race = results.groupBy("series_id").agg(F.max(F.struct("year", "round")).alias("last")).select("series_id", "last.*")
+    sources = {
+        "submitted": lines.join(latest, ["series_id", "grid_id"], "left_semi"),
+        "qualifying": qualifying.join(events.select(*race), race, "left_semi").withColumn("line_no", by_number),
+        "entrants": results.join(last_race, race, "left_semi").join(events.select("series_id"), "series_id", "left_semi").withColumns(
+            {"line_no": by_number, "grid_position": F.lit(None).cast("double"), "gap_to_pole_s": F.lit(None).cast("double")}),
+    }
+    chosen = None
+    for name, rows in sources.items():
+        rows = rows.withColumn("grid_source", F.lit(name)).select(*line)
+        chosen = rows if chosen is None else chosen.unionByName(rows.join(chosen.select("series_id").distinct(), "series_id", "left_anti"))
+    return chosen

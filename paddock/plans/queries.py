@@ -14,6 +14,7 @@ from paddock.config import DEFAULT_RULES, FEATURES, LEAKAGE_COLUMNS, MemberSetti
 from paddock.functions.columns import round_half_even
 from paddock.operators import asof, folds, grids, ingest, models, ranking, reports, uploads
 from paddock.operators import features as feat
+from paddock.plans import intake
 from paddock.plans.workspace import Workspace, preset_plan, training_plan
 from paddock.session import checkpoint_dir
 
@@ -611,8 +612,8 @@ def predict_grid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races of each season, from the stored results where it has no schedule."""
-    entries = append_new_rounds(spark, data_dir)
-    return ingest.race_calendar(Workspace(spark, data_dir).raw.calendar, entries)
+    ws = Workspace(spark, data_dir)
+    return ingest.race_calendar(ws.raw.calendar, ws.results()).orderBy(*RACE, "event_name")
 
 
 def winner_top_features(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
@@ -640,27 +641,28 @@ def winner_top_features(spark: SparkSession, data_dir: str, top: int = 5) -> Dat
 
 def refresh_after_race(spark: SparkSession, data_dir: str, series_id: int | None = None,
                        year: int | None = None, race=None, k: int = 5) -> DataFrame:
-    """Append a race if absent, rebuild the features, cross-validate and refit
-    the preset first member, save it and record the run."""
-    from paddock.plans.intake import append_race, live_store
+    """Take in a race if absent, rebuild the features, cross-validate and refit
+    the preset first member, save it and record the run.
 
+    Learns from the results as they stood with that race; without one given, the
+    race that landed first is taken."""
     ws = Workspace(spark, data_dir)
-    live = live_store(ws, "refresh")
-    feed = ws.raw.entry_feed
+    versions = ws.landed_versions()
     if series_id is None:
-        first = feed.orderBy("landed_at", "file_name", "series_id", "year", "round").first()
-        series_id, year, race = first["series_id"], first["year"], first["round"]
-    last = append_race(ws, live, feed, series_id, year, race)
-    rows = feat.build_features(live.read_entries(), ws.raw.circuits, None, FEATURES, ws.rules)
-    rows = live.write_table("features", rows).cache()
+        series_id, year, race = versions.orderBy("landed_at", "file_name", *RACE).select(*RACE).first()
+    race = intake.round_of(ws.raw.calendar, series_id, year, race)
+    entries = intake.results_up_to(ws.entries(), versions, series_id, year, race)
+    rows = ws.store.write_table("refresh/features", feat.build_features(entries, ws.raw.circuits, None, FEATURES, ws.rules)).cache()
     plan = training_plan(spark)
     fs = _folds(ws, rows, k)
     table, _ = models.fold_metrics(rows, fs, "ratio_weighted", models.PRESET, plan)
     model = models.fit_member(rows, "ratio_weighted", models.PRESET, preset_plan(spark))
-    model.write().overwrite().save(live.path("models/ratio_weighted"))
-    table = live.write_table("refresh_metrics", table)
-    ws.log_run("refresh", features=list(FEATURES), num_samples=rows.count(), last_race=last,
-               settings={"ratio_weighted": models.PRESET.as_map()})
+    model.write().overwrite().save(ws.store.path("refresh/models/ratio_weighted"))
+    table = ws.store.write_table("refresh/metrics", table)
+    ws.log_run("refresh", features=list(FEATURES), num_samples=rows.count(), settings={"ratio_weighted": models.PRESET.as_map()},
+               last_race={"series_id": int(series_id), "year": int(year), "round": race})
+    rows.unpersist()
+    fs.unpersist()
     return table
 
 
@@ -690,8 +692,5 @@ def latest_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every feed race not yet stored to the live entries; returns the table."""
-    from paddock.plans import intake
-
-    ws = Workspace(spark, data_dir)
-    return intake.append_new_rounds(intake.live_store(ws, "append"), ws.raw.entry_feed)
+    """Take in every race that landed since; returns the results, each race as first known."""
+    return Workspace(spark, data_dir).results()

@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 from paddock.config import DEFAULT_RULES, FEATURES, LEAKAGE_COLUMNS, Rules, TrainingPlan
 from paddock.operators import features as feat
 from paddock.operators import ingest
+from paddock.plans import intake
 from paddock.session import apply_settings, dataset_store
+from paddock.sources.landed import LandedResults
 from paddock.sources.schemas import ENTRY_COLUMNS
 from paddock.sources.store import Store
 from paddock.sources.tables import RawTables
@@ -85,6 +87,7 @@ class Workspace:
         self.rules = rules
         self.raw = RawTables(spark, data_dir, fmt)
         self.store = Store(spark, store_dir or dataset_store(spark, data_dir))
+        self.landed = LandedResults(spark, self.store.path("landed_results"))
 
     # -- the fact table --------------------------------------------------
     def entry_frame(self, as_of: str | None = None) -> DataFrame:
@@ -141,6 +144,16 @@ class Workspace:
             return self.build_entries()
         return self.store.read_entries()
 
+    def landed_versions(self) -> DataFrame:
+        """All versions of the races that have landed, after taking in what is new."""
+        self.landed.take_in(self.raw.entry_feed)
+        return self.landed.versions()
+
+    def results(self, corrected: bool = False) -> DataFrame:
+        """The stored entries and the races that have landed since, as first known or corrected."""
+        combine = intake.with_corrections if corrected else intake.with_new_rounds
+        return combine(self.entries(), self.landed_versions())
+
     # -- training rows ---------------------------------------------------
     def build_features(self, weather: bool = False, features=FEATURES) -> DataFrame:
         name = "features_weather" if weather else "features"

@@ -138,6 +138,18 @@ ENTRY_FEED = T.StructType(
 
 ENTRY_COLUMNS: list[str] = [f.name for f in ENTRIES.fields]
 
+# Tables that jobs save for dashboards, by the name they are stored under.
+REPORTS: dict[str, str] = {
+    "data_quality": "series_id long, year int, round int, entries long, pit_lane_starts long, untimed_drivers long, lapless_drivers long, "
+                    "no_quali boolean, no_quali_time long, unclassified long, repeated_rows long",
+    "feature_importance": "member string, feature string, importance double",
+    "learning_curve": "fold int, race_number int, ap_score double",
+    "predictions": "grid_id long, line_no int, series_id long, year int, round int, driver string, team string, grid_position double, "
+                   "podium_probability double, win_probability double, predicted_position int, ci_lower double, ci_upper double",
+    "accuracy_log": "series_id long, year int, round int, event_name string, actual_podium array<string>, predicted_podium array<string>, "
+                    "hits array<string>, misses array<string>, top5_accuracy double, good boolean, trend double, season_mean double, change double",
+}
+
 TABLES: dict[str, T.StructType] = {
     "laps": LAPS,
     "session_results": SESSION_RESULTS,

@@ -1,20 +1,18 @@
 """The stored tables: driver-race entries, reports, run log and model bundles.
 
 Entries are Parquet partitioned by ``year``: a season rebuild replaces only
-its own partition (dynamic partition overwrite), a reader of some seasons
-opens only their folders (partition pruning), and an append of new rounds
-adds files without touching stored ones.
+its own partition (dynamic partition overwrite), and a reader of some seasons
+opens only their folders (partition pruning).
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.sources.schemas import ENTRIES, ENTRY_COLUMNS
+from paddock.sources.schemas import ENTRIES, ENTRY_COLUMNS, REPORTS
 
 RACE = ["series_id", "year", "round"]
 
@@ -54,16 +52,11 @@ class Store:
             self.write_entries(rows, replace_all=True)
             return
         if rows.isEmpty():
-            kept = self.read_entries().where(F.col("year") != year)
-            staged = self.path(f"_staging/entries-{uuid.uuid4().hex}")
-            kept.write.mode("overwrite").partitionBy("year").parquet(staged)
-            self.write_entries(self.spark.read.schema(ENTRIES).parquet(staged), replace_all=True)
+            # A write by partition replaces only years that it has rows of, so this one is written by itself.
+            rows.drop("year").write.mode("overwrite").parquet(os.path.join(self.entries_path, f"year={int(year)}"))
             return
         self.write_entries(rows)
 
-    def append_entries(self, rows: DataFrame) -> None:
-        rows.select(*ENTRY_COLUMNS).write.mode("append").partitionBy("year").parquet(self.entries_path)
-
     def read_entries(self, years: list[int] | None = None) -> DataFrame:
         if not self.exists("entries"):
             return self.spark.createDataFrame([], ENTRIES)
@@ -86,6 +79,12 @@ class Store:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def read_report(self, name: str) -> DataFrame:
+        """A saved report; one that is missing, or whose files cannot be read, is an empty table."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], REPORTS[name])
+        return self.spark.read.schema(REPORTS[name]).option("ignoreCorruptFiles", True).parquet(self.path(name))
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm

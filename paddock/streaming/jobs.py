@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans.intake import new_rounds
+from paddock.sources.landed import LandedResults
 from paddock.sources.schemas import ENTRY_FEED, GRIDS, LAPS
 from paddock.sources.store import Store
 
@@ -35,35 +35,21 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, max_files:
     return q
 
 
-def stream_rounds(spark: SparkSession, landing_dir: str, store: Store, checkpoint: str,
+def stream_rounds(spark: SparkSession, landing_dir: str, landed: LandedResults, checkpoint: str,
                   max_files_per_batch: int | None = None) -> DataFrame:
-    """Append each feed race the first time it lands.
+    """Store the races of each file as it lands; returns all versions stored.
 
-    Files are taken oldest first; within a batch each unseen race comes from
-    the earliest-landed file holding it, and races already stored (also by
-    an earlier batch) are skipped by an anti-join against the stored table.
-    The rows of a batch are settled before any is appended, so a batch that is
-    run again after a stop completes the races it had begun.
+    An intake is complete or not there at all, and a file is stored once, so a batch
+    that is run again after a stop neither loses nor doubles anything.  The time of
+    landing is stored with each race, so the order in which files are read is of no
+    account to :func:`paddock.plans.intake.with_new_rounds`.
     """
     reader = spark.readStream.schema(ENTRY_FEED)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     feed = reader.option("latestFirst", False).parquet(landing_dir)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = store.path(f"_stream_incoming/batch={batch_id}")
-        marker = store.path(f"_stream_applied/batch={batch_id}")
-        if store.exists(f"_stream_applied/batch={batch_id}/_SUCCESS"):
-            return
-        if not store.exists(f"_stream_incoming/batch={batch_id}/_SUCCESS"):
-            new_rounds(batch, store.read_entries()).write.mode("overwrite").parquet(staged)
-        # Nonempty only for rows that an append cut short has not stored.
-        missing = spark.read.parquet(staged).join(store.read_entries(), DRIVER_IN_RACE, "left_anti")
-        store.append_entries(missing)
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(marker)
-
-    _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    return store.read_entries()
+    _run(feed.writeStream.foreachBatch(lambda batch, batch_id: landed.take_in(batch)), checkpoint)
+    return landed.versions()
 
 
 def stream_lap_stats(spark: SparkSession, landing_dir: str, store: Store, checkpoint: str,

@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paddock.plans import queries
+from paddock.sources.landed import LandedResults
 from paddock.sources.schemas import ENTRY_FEED
-from paddock.sources.store import Store
 from paddock.streaming.jobs import stream_rounds
 
 
@@ -34,17 +34,36 @@ def test_a_round_cut_short_is_completed_after_a_restart(spark, tmp_path, monkeyp
     rows = [tuple({**values, "driver_number": str(i), "driver_abbr": f"D{i}"}.get(f.name) for f in ENTRY_FEED) for i in range(4)]
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
     spark.createDataFrame(rows, ENTRY_FEED).write.parquet(landing)
-    store = Store(spark, str(tmp_path / "store"))
-    append = Store.append_entries
+    landed = LandedResults(spark, str(tmp_path / "landed"))
+    whole = LandedResults.take_in
 
     def stop_midway(self, frame):
-        append(self, frame.where("driver_number < 2"))
+        before = set(os.listdir(self.root)) if os.path.isdir(self.root) else set()
+        whole(self, frame.where("driver_number < 2"))
+        for cut_short in set(os.listdir(self.root)) - before:     # as Spark leaves a write that was stopped
+            os.remove(os.path.join(self.root, cut_short, "_SUCCESS"))
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(Store, "append_entries", stop_midway)
+    monkeypatch.setattr(LandedResults, "take_in", stop_midway)
     with pytest.raises(StreamingQueryException):
-        stream_rounds(spark, landing, store, checkpoint)
-    assert store.read_entries().count() == 2
-    monkeypatch.setattr(Store, "append_entries", append)
-    got = stream_rounds(spark, landing, store, checkpoint)
+        stream_rounds(spark, landing, landed, checkpoint)
+    assert len(os.listdir(landed.root)) == 1 and landed.versions().isEmpty()
+    monkeypatch.setattr(LandedResults, "take_in", whole)
+    got = stream_rounds(spark, landing, landed, checkpoint)
     assert sorted(r.driver_number for r in got.collect()) == ["0", "1", "2", "3"]
+
+
+def test_new_sessions_and_files_reach_the_results(spark, data_root, tmp_path):
+    whole, part = os.path.join(data_root, "sf0.001"), str(tmp_path / "landed")
+    os.makedirs(part)
+    for name in ("laps", "calendar", "circuits", "grids"):
+        shutil.copyfile(f"{whole}/{name}.parquet", f"{part}/{name}.parquet")
+    for name, first in (("session_results", "year < 2025"), ("entry_feed", "series_id = 0")):
+        spark.read.parquet(f"{whole}/{name}.parquet").where(first).write.parquet(f"{part}/{name}.parquet")
+    before = queries.append_new_rounds(spark, part).count()
+    assert before == queries.append_new_rounds(spark, part).count()
+    for name, rest in (("session_results", "year >= 2025"), ("entry_feed", "series_id != 0")):
+        spark.read.parquet(f"{whole}/{name}.parquet").where(rest).write.mode("append").parquet(f"{part}/{name}.parquet")
+    got, want = queries.append_new_rounds(spark, part), queries.append_new_rounds(spark, whole)
+    assert got.count() > before and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert queries.race_calendar(spark, part).where("completed").count() == got.select("series_id", "year", "round").distinct().count()

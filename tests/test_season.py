@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from paddock.operators import asof, reports
 from paddock.operators.features import adaptation_score, form_backfill
-from paddock.plans.intake import append_new_rounds, apply_corrections
-from paddock.sources.schemas import ENTRIES, ENTRY_FEED
-from paddock.sources.store import Store
+from paddock.operators.history import results_as_of, results_history
+from paddock.plans.intake import correction_report, results_up_to, with_corrections, with_new_rounds
+from paddock.sources.landed import LandedResults
+from paddock.sources.schemas import ENTRIES, ENTRY_FEED, LAPS, SESSION_RESULTS
 
 
 def rows(spark, schema, *values):
@@ -25,22 +26,62 @@ def result(series, round_, driver, place, file=None, day=1, year=2026, team="Red
 
 
 def test_the_latest_file_corrects_a_race_and_nothing_else(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "store"))
-    store.write_entries(rows(spark, ENTRIES, result(1, 1, "A", 1.0), result(1, 1, "A", 7.0, year=2025)), replace_all=True)
+    entries = rows(spark, ENTRIES, result(1, 1, "A", 1.0), result(1, 1, "A", 7.0, year=2025))
+    landed = LandedResults(spark, str(tmp_path / "landed"))
     feed = rows(
         spark, ENTRY_FEED,
         result(1, 2, "A", 1.0, "a"), result(1, 2, "B", 2.0, "a"), result(1, 2, "C", None, "a"), result(2, 2, "A", 3.0, "a"),
         result(1, 2, "A", 2.0, "c", 5), result(1, 2, "C", None, "c", 5), result(1, 2, "D", 1.0, "c", 5),
         result(1, 2, "D", 1.0, "c", 5), result(1, 2, "A", 9.0, "b", 5))
-    append_new_rounds(store, feed)
-    got = {(r.series_id, r.driver_abbr): (r.files, r.old_position, r.new_position, r.changed) for r in apply_corrections(store, feed).collect()}
+    for part in (feed.where("file_name > 'a'"), feed, feed):      # the order of intakes and repeats do not matter
+        landed.take_in(part)
+    versions = landed.versions()
+    assert versions.count() == 8 and versions.select("intake").distinct().count() == 2
+    report = correction_report(with_new_rounds(entries, versions), versions)
+    got = {(r.series_id, r.driver_abbr): (r.files, r.old_position, r.new_position, r.changed) for r in report.collect()}
     assert got == {(1, "AAA"): (3, 1.0, 2.0, True), (1, "BBB"): (3, 2.0, None, True), (1, "CCC"): (3, None, None, False),
                    (1, "DDD"): (3, None, 1.0, True), (2, "AAA"): (1, 3.0, 3.0, False)}
-    stored = store.read_entries().select("series_id", "year", "round", "driver_abbr", "final_position")
+    corrected = with_corrections(entries, versions)
+    stored = corrected.select("series_id", "year", "round", "driver_abbr", "final_position")
     assert {tuple(r) for r in stored.collect()} == {
         (1, 2025, 1, "AAA", 7.0), (1, 2026, 1, "AAA", 1.0), (2, 2026, 2, "AAA", 3.0),
         (1, 2026, 2, "AAA", 2.0), (1, 2026, 2, "CCC", None), (1, 2026, 2, "DDD", 1.0)}
-    assert apply_corrections(store, feed).where("changed").isEmpty()
+    assert correction_report(corrected, versions).where("changed").isEmpty()
+
+
+def test_results_up_to_a_race_hold_what_had_landed(spark):
+    entries = rows(spark, ENTRIES, result(1, 1, "A", 1.0))
+    versions = rows(spark, ENTRY_FEED, result(1, 3, "A", 2.0, "a", 2), result(1, 2, "A", 3.0, "b", 3), result(1, 3, "A", 4.0, "b", 3),
+                    result(2, 2, "A", 5.0, "b", 3), result(1, 4, "A", 6.0, "c", 3))
+    places = lambda *race: sorted(r.final_position for r in results_up_to(entries, versions, *race).collect())
+    assert places(1, 2026, 1) == [1.0] and places(1, 2026, 3) == [1.0, 2.0]
+    assert places(1, 2026, 2) == [1.0, 2.0, 3.0] and places(1, 2026, 4) == [1.0, 2.0, 3.0, 5.0, 6.0]
+    with pytest.raises(ValueError):
+        results_up_to(entries, versions, 1, 2026, 9)
+
+
+def test_history_keeps_each_version_of_a_result(spark):
+    at = lambda hour, day=1: dt.datetime(2026, 6, day, hour)
+    key = lambda driver, session: {"series_id": 1, "year": 2026, "round": 1, "driver_number": str(ord(driver)), "session": session}
+    lap = lambda driver, session, number, ms, when, out=None: {
+        **key(driver, session), "lap_number": number, "lap_time_ms": ms, "pit_out_ms": out, "received_at": when}
+    entries = rows(spark, ENTRIES, result(1, 1, "A", 1.0), result(1, 1, "B", 2.0))
+    sessions = rows(spark, SESSION_RESULTS, *[{**key(d, "R"), "landed_at": at(12)} for d in "AAB"], {**key("C", "Q"), "landed_at": at(3)})
+    laps = rows(spark, LAPS, lap("A", "R", 1, 90000, at(10)), lap("A", "R", 1, 90000, at(10)), lap("A", "R", 2, 91000, at(14), 5),
+                lap("A", "Q", 1, 80500, at(2)), lap("B", "Q", 1, 80000, at(16)), lap("C", "Q", 1, 81000, at(17)))
+    versions = rows(spark, ENTRY_FEED, *[{**r, "landed_at": at(0, day)} for r, day in [
+        (result(1, 1, "A", 3.0, "a"), 2), (result(1, 1, "A", 1.0, "b"), 2), (result(1, 1, "A", 1.0, "c"), 3), (result(1, 1, "B", 2.0, "c"), 3)]])
+    history = results_history(entries, sessions, laps, versions)
+    got = [(r.driver_abbr, r.source, r.valid_from, r.valid_to, r.fastest_lap_s, r.pit_stop_count, r.gap_to_pole_s)
+           for r in history.orderBy("driver_abbr", "valid_from").collect()]
+    assert got == [
+        ("AAA", "sessions", at(12), at(14), 90.0, 0, 0.0), ("AAA", "sessions", at(14), at(16), 90.0, 1, 0.0),
+        ("AAA", "sessions", at(16), at(0, 2), 90.0, 1, 0.5), ("AAA", "b", at(0, 2), None, None, None, None),
+        ("BBB", "sessions", at(12), at(16), None, 0, None), ("BBB", "sessions", at(16), at(0, 2), None, 0, 0.0), ("BBB", "c", at(0, 3), None, None, None, None)]
+    known = lambda when: results_as_of(history, when)
+    assert known(at(11)).isEmpty() and [r.driver_abbr for r in known(at(1, 2)).collect()] == ["AAA"]
+    now, corrected = known(at(0, 9)), with_corrections(entries, versions)
+    assert now.exceptAll(corrected).isEmpty() and corrected.exceptAll(now).isEmpty()
 
 
 def test_win_shares_add_up_over_races_run_and_to_come(spark):

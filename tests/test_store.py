@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from paddock.config import TrainingPlan
 from paddock.operators import grids, metrics, models
-from paddock.sources.schemas import CALENDAR, ENTRIES, GRIDS
+from paddock.sources.schemas import CALENDAR, ENTRIES, GRIDS, REPORTS
 from paddock.sources.store import Store
 
 
@@ -34,8 +35,23 @@ def test_replacing_a_season_leaves_the_others(spark, tmp_path):
     store.write_entries(entries(spark, (2024, 1), (2025, 1), (2026, 1)), replace_all=True)
     store.replace_season(2025, entries(spark, (2025, 7)))
     assert stored(store) == [(2024, 1), (2025, 7), (2026, 1)]
+    files = lambda: {f for f in glob.glob(f"{store.entries_path}/year=*/*.parquet") if "year=2025" not in f}
+    before = files()
     store.replace_season(2025, entries(spark))
-    assert stored(store) == [(2024, 1), (2026, 1)]
+    assert stored(store) == [(2024, 1), (2026, 1)] and files() == before
+    store.replace_season(2025, entries(spark, (2025, 8)))
+    assert stored(store) == [(2024, 1), (2025, 8), (2026, 1)]
+
+
+def test_reports_that_are_missing_or_unreadable_are_empty(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "c"))
+    assert all(store.read_report(name).isEmpty() for name in REPORTS)
+    saved = spark.createDataFrame([("a", "b", 1.0)], REPORTS["feature_importance"])
+    store.write_table("feature_importance", saved)
+    assert store.read_report("feature_importance").collect() == saved.collect()
+    (tmp_path / "c" / "learning_curve").mkdir()
+    (tmp_path / "c" / "learning_curve" / "part-0.parquet").write_text("damaged on purpose for this test")
+    assert store.read_report("learning_curve").isEmpty()
 
 
 def test_a_given_round_zero_has_its_event_name(spark):
