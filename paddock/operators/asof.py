@@ -270,12 +270,99 @@ def adaptation_before_each_race(entries: DataFrame, rules: Rules = DEFAULT_RULES
     ).withColumn("series_id", own).drop("before")
     targets = races.select(own.alias("target_id"), own.alias("series_id"), F.lit(rules.reset_year).alias("year"),
                            F.col("before").alias("round"))
-    scores = adaptation_score(history, form_backfill(history, rules), rules)
+    scores = adaptation_score(form_backfill(history, rules), rules)
     return latest_adaptation(targets, scores, history, rules).select(
         F.col("target_id.series_id").alias("series_id"), F.lit(rules.reset_year).alias("year"),
         F.col("target_id.before").alias("round"), "team", "adaptation_score")
 
 
+def driver_values(wanted: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES,
+                  point_in_time: bool = False) -> DataFrame:
+    """Everything a forecast takes from a driver's own results, in one pass over them.
+
+    ``wanted`` holds distinct ``series_id, year, round, event_name, driver_abbr``.  Adds
+    ``finish`` and ``retired`` (see :func:`form_as_of`, before its fallback), ``raced``,
+    which is true with any earlier entry, and ``at_event`` (see :func:`circuit_history`).
+    All windows start from one partitioning by driver.
+    """
+    n, driver = rules.form_window, ["series_id", "driver_abbr"]
+    rows = history.select(*RACE, "driver_abbr", "event_name", "final_position",
+                          F.coalesce("is_dnf", F.lit(0)).cast("double").alias("dnf"), F.lit(1).alias("__kind")) \
+        .unionByName(wanted.withColumn("__kind", F.lit(0)), allowMissingColumns=True)
+    classified = F.col("final_position").isNotNull()
+    last_three = lambda *of: Window.partitionBy(*driver, "__kind", *of).orderBy("year", "round").rowsBetween(-(n - 1), 0)
+    earlier = Window.partitionBy(*driver).orderBy("year", "round", "__kind").rowsBetween(BEFORE, -1)
+    visits = Window.partitionBy(*driver, "event_name")
+    if point_in_time:
+        visits = visits.orderBy("year", "round", "__kind").rowsBetween(BEFORE, -1)
+    rows = rows.withColumns({
+        "finish": F.when(classified, F.avg("final_position").over(last_three(classified))),
+        "retired": F.when(F.col("__kind") == 1, F.avg("dnf").over(last_three())),
+        "at_event": F.when(F.col("event_name").isNotNull(), F.avg("final_position").over(visits)),
+    })
+    return rows.select(
+        *wanted.columns, "__kind", "at_event", (F.sum("__kind").over(earlier) > 0).alias("raced"),
+        *[F.last(c, ignorenulls=True).over(earlier).alias(c) for c in ("finish", "retired")],
+    ).where(F.col("__kind") == 0).drop("__kind")
+
+
+def team_values(races: DataFrame, history: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Everything a forecast takes from a team's season so far, in one pass over it.
+
+    One row for each of ``races`` and each team with an earlier round in that season:
+    ``rank`` (see :func:`constructor_rank_as_of`) and ``adapted`` (see
+    :func:`latest_adaptation`).  All windows start from one partitioning by season,
+    which holds a season's entries and a marker for each race and team.
+    """
+    season = ["series_id", "year"]
+    with_team = F.col("team").isNotNull()
+    rows = history.where(with_team).select(*RACE, "team", "points", F.lit(1).alias("__entry"), F.lit(1).alias("__kind")).unionByName(
+        scores.where(with_team & (F.col("year") == rules.reset_year))
+        .select(*RACE, "team", "driver_abbr", "adaptation_score", F.lit(1).alias("__kind")), allowMissingColumns=True).unionByName(
+        races.select(*RACE, F.lit(0).alias("__kind")), allowMissingColumns=True)
+    teams = F.when(F.col("__kind") == 0, F.collect_set("team").over(Window.partitionBy(*season))).otherwise(F.array("team"))
+    rows = rows.withColumn("__teams", teams).drop("team").withColumn("team", F.explode("__teams"))
+    earlier = Window.partitionBy(*season, "team").orderBy("round", "__kind", "driver_abbr").rowsBetween(BEFORE, -1)
+    marks = rows.select(
+        *RACE, "team", "__kind", F.count("__entry").over(earlier).alias("__entries"),
+        F.coalesce(F.sum("points").over(earlier), F.lit(0.0)).alias("points"),
+        F.last("adaptation_score", ignorenulls=True).over(earlier).alias("adapted"),
+    ).where((F.col("__kind") == 0) & (F.col("__entries") > 0))
+    order = Window.partitionBy(*RACE).orderBy(F.desc("points"), "team")
+    return marks.select(*RACE, "team", F.row_number().over(order).cast("double").alias("rank"), "adapted")
+
+
+def _opening_ranks(races: DataFrame, history: DataFrame, point_in_time: bool) -> DataFrame:
+    """Adds ``opening``: for a race without an earlier round in its season, the rank that
+    all teams known to the series share, and who they are; else null."""
+    first = history.where(F.col("team").isNotNull()).groupBy("series_id", "team", "year").agg(F.min("round").alias("round"))
+    seasons = first.groupBy("series_id").agg(F.collect_list(F.struct("year", "round", "team")).alias("__seasons"))
+    under_way = F.exists("__seasons", lambda s: (s["year"] == F.col("year")) & (s["round"] < F.col("round")))
+    earlier = lambda s: race_before(s["year"], s["round"], F.col("year"), F.col("round"))
+    known = F.filter("__seasons", earlier) if point_in_time else F.col("__seasons")
+    teams = F.array_distinct(F.transform(known, lambda s: s["team"]))
+    return races.join(seasons, "series_id", "left").withColumn(
+        "opening", F.when(~under_way, F.struct(((F.size(teams) + 1) / 2.0).alias("rank"), teams.alias("teams")))).drop("__seasons")
+
+
+def _by_column(frame: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per row and column with its ``value``; the column's name joins the series' id."""
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]))
+    return frame.select(*RACE, each.alias("__of")).select(
+        F.struct("series_id", "__of.column").alias("series_id"), "year", "round", "__of.value")
+
+
+def earlier_medians(races: DataFrame, history: DataFrame, columns: list[str]) -> DataFrame:
+    """``median_<column>`` over each series' rows before each of ``races``.
+
+    ``races`` has the columns too, and only those that are null in some row get a median.
+    """
+    wanted = _by_column(races, columns).where("value is null").select(*RACE)
+    found = median_before(_by_column(history, columns).where("value is not null"), wanted)
+    return found.groupBy("series_id.series_id", "year", "round").agg(
+        *[F.max(F.when(F.col("series_id.column") == c, F.col("median"))).alias(f"median_{c}") for c in columns])
+
+
 def scoring_features(lines: DataFrame, targets: DataFrame, history: DataFrame,
                      circuits: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES,
                      point_in_time: bool = False, fill: float | None = 0.0) -> DataFrame:
@@ -286,50 +373,40 @@ def scoring_features(lines: DataFrame, targets: DataFrame, history: DataFrame,
     A value still missing at the end becomes ``fill``: 0.0, as a new driver or
     team scores, or null to leave the gap open.
     """
-    t = targets.select("target_id", *RACE, "event_name")
-    if point_in_time:
-        grid_median = median_before(
-            history.where(F.col("grid_position").isNotNull())
-            .select(*RACE, F.col("grid_position").alias("value")),
-            t.select(*RACE),
-        ).withColumnRenamed("median", "__grid_median")
-        t_med = t.join(grid_median, RACE, "left")
-    else:
-        grid_median = history.groupBy("series_id").agg(F.median("grid_position").alias("__grid_median"))
-        t_med = t.join(grid_median, "series_id", "left")
-    form = form_as_of(t, lines, history, rules)
-    ranks = constructor_rank_as_of(t, history, point_in_time).select(
-        "target_id", "team", F.col("constructor_rank").alias("__rank")
-    )
-    circ = circuit_history(t, history, lines, point_in_time)
-    adapt = latest_adaptation(t, scores, history, rules, point_in_time).withColumnRenamed(
-        "adaptation_score", "__adapt"
-    )
     base = lines.select("target_id", "line_no", "driver_abbr", "team", "grid_position", "gap_to_pole_s") \
-        .join(t_med, "target_id")
-    base = circuit_features(base, circuits, rules)
+        .join(targets.select("target_id", *RACE, "event_name"), "target_id")
+    races = targets.select(*RACE, "event_name").distinct()
+    known = circuit_features(_opening_ranks(races, history, point_in_time), circuits, rules)
+    fallbacks = ["final_position", "grid_position"] if point_in_time else ["final_position"]
+    unknown = races.withColumns({c: F.lit(None).cast("double") for c in fallbacks})
+    known = known.join(earlier_medians(unknown, history, fallbacks), RACE, "left")
+    if not point_in_time:
+        known = known.join(
+            history.groupBy("series_id").agg(F.median("grid_position").alias("median_grid_position")), "series_id", "left")
+    drivers = driver_values(base.select(*RACE, "event_name", "driver_abbr").distinct(), history, rules, point_in_time)
     out = (
-        base.join(form, ["target_id", "driver_abbr"], "left")
-        .join(ranks, ["target_id", "team"], "left")
-        .join(circ, ["target_id", "driver_abbr"], "left")
-        .join(adapt, ["target_id", "team"], "left")
+        base.join(known.drop("event_name"), RACE, "left")
+        .join(drivers.drop("event_name"), RACE + ["driver_abbr"], "left")
+        .join(team_values(races, history, scores, rules), RACE + ["team"], "left")
     )
+    shared = F.when(F.array_contains("opening.teams", F.col("team")), F.col("opening.rank"))
+    form = F.coalesce("finish", F.when(F.col("raced"), F.col("median_final_position")))
     zero = F.lit(fill).cast("double")
     return out.select(
         "target_id",
         "line_no",
         "driver_abbr",
         "team",
-        F.coalesce(F.col("grid_position"), F.col("__grid_median"), zero).alias("grid_position"),
+        F.coalesce(F.col("grid_position"), F.col("median_grid_position"), zero).alias("grid_position"),
         F.coalesce(floor_at_zero("gap_to_pole_s"), zero).alias("quali_gap_to_pole"),
-        F.coalesce(F.col("rolling_avg_finish_3"), zero).alias("rolling_avg_finish_3"),
-        F.coalesce(F.col("rolling_dnf_rate_3"), zero).alias("rolling_dnf_rate_3"),
-        F.coalesce(F.col("__rank"), zero).alias("constructor_rank"),
+        F.coalesce(form, zero).alias("rolling_avg_finish_3"),
+        F.coalesce("retired", zero).alias("rolling_dnf_rate_3"),
+        F.coalesce("rank", shared, zero).alias("constructor_rank"),
         F.coalesce(F.col("circuit_type").cast("double"), zero).alias("circuit_type"),
-        F.coalesce(F.col("__adapt"), F.lit(0.0)).alias("adaptation_score"),
+        F.coalesce("adapted", F.lit(0.0)).alias("adaptation_score"),
         F.lit(0.0).alias("pit_stop_count"),
         F.coalesce(F.col("overtake_difficulty"), zero).alias("overtake_difficulty"),
-        F.coalesce(F.col("driver_circuit_avg_pos"), F.lit(rules.default_circuit_avg))
+        F.coalesce("at_event", F.lit(rules.default_circuit_avg))
         .alias("driver_circuit_avg_pos"),
         F.lit(rules.dry_is_wet).alias("is_wet_race"),
         F.lit(rules.dry_air_temp).alias("avg_air_temp"),
@@ -339,7 +416,8 @@ def scoring_features(lines: DataFrame, targets: DataFrame, history: DataFrame,
 
 def fill_with_earlier_medians(features: DataFrame, names: list[str]) -> DataFrame:
     """Fill gaps with the median of the series' rows of earlier races; a gap
-    without any earlier value stays null."""
-    earlier = Window.partitionBy("series_id").orderBy(F.col("year") * 1000 + F.col("round")) \
-        .rangeBetween(BEFORE, -1)
-    return features.withColumns({c: F.coalesce(F.col(c), F.percentile(c, 0.5).over(earlier)) for c in names})
+    without any earlier value stays null.
+
+    ``features`` is read three times, so it should be stored."""
+    filled = features.join(earlier_medians(features, features, names), RACE, "left")
+    return filled.withColumns({c: F.coalesce(c, f"median_{c}") for c in names}).drop(*[f"median_{c}" for c in names])

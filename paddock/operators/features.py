@@ -133,12 +133,11 @@ def driver_circuit_avg(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def adaptation_score(entries: DataFrame, filled_form: DataFrame,
-                     rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Adds ``adaptation_score`` for reset-season entries: the team's mean
+def adaptation_score(filled_form: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Adds ``adaptation_score`` to the rows of :func:`form_backfill`; for reset-season entries: the team's mean
     finish in the series' earliest round of that season minus the driver's
     filled rolling finish; 0.0 when either is missing or in other seasons."""
-    season = entries.where(F.col("year") == rules.reset_year)
+    season = filled_form.where(F.col("year") == rules.reset_year)
     opener = season.groupBy("series_id").agg(F.min("round").alias("round")) \
         .withColumn("year", F.lit(rules.reset_year))
     opener_team = (
@@ -146,16 +145,12 @@ def adaptation_score(entries: DataFrame, filled_form: DataFrame,
         .groupBy("series_id", "team")
         .agg(F.avg("final_position").alias("opener_team_finish"))
     )
-    form = filled_form.select(*ENTRY_KEY, F.col("rolling_avg_finish_3").alias("__form"))
-    scored = (
-        entries.join(form, ENTRY_KEY, "left")
-        .join(opener_team, ["series_id", "team"], "left")
-    )
+    scored = filled_form.join(opener_team, ["series_id", "team"], "left")
     score = F.when(
         F.col("year") == rules.reset_year,
-        F.coalesce(F.col("opener_team_finish") - F.col("__form"), F.lit(0.0)),
+        F.coalesce(F.col("opener_team_finish") - F.col("rolling_avg_finish_3"), F.lit(0.0)),
     ).otherwise(F.lit(0.0))
-    return scored.withColumn("adaptation_score", score).drop("opener_team_finish", "__form")
+    return scored.withColumn("adaptation_score", score).drop("opener_team_finish")
 
 
 def check_features(features: list[str] | tuple[str, ...]) -> list[str]:
@@ -169,13 +164,8 @@ def check_features(features: list[str] | tuple[str, ...]) -> list[str]:
 def unfilled_features(entries: DataFrame, circuits: DataFrame, weather: DataFrame | None = None,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The thirteen features per entry before the median fill, plus label and weight."""
-    form = form_backfill(entries, rules)
-    adapted = adaptation_score(entries, form, rules)
-    ranked = constructor_rank(adapted)
-    with_form = ranked.join(
-        form.select(*ENTRY_KEY, "rolling_avg_finish_3", "rolling_dnf_rate_3"), ENTRY_KEY, "left"
-    )
-    with_circuit = driver_circuit_avg(circuit_features(with_form, circuits, rules), rules)
+    ranked = constructor_rank(adaptation_score(form_backfill(entries, rules), rules))
+    with_circuit = driver_circuit_avg(circuit_features(ranked, circuits, rules), rules)
     if weather is not None:
         from paddock.operators.ingest import race_weather
 

@@ -1,36 +1,42 @@
 """Race-ordered validation folds, the tail holdout and class balance.
 
-Ordering all races (or all rows) of every series needs a global position.
-It is computed without a window over the whole table: counts per calendar
-slot (year, round) are few, so their running offsets are cheap, and every
-row's position is that offset plus a running count inside its own slot.
+Ordering all races (or all rows) of every series needs a global position,
+which is computed without a window over the whole table (see :func:`in_order`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import round_half_even
+from paddock.session import checkpoint_dir
 
 RACE = ["series_id", "year", "round"]
 
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Adds ``position``, 0 to ``total`` - 1, in the order given.
+
+    Rows are dealt to tasks by range, so that each task numbers its own stretch;
+    only the length of each stretch is added up over all.
+    """
+    checkpoint_dir(rows.sparkSession)
+    # An id holds the number of the task above the lower 33 bits and that of the row in them.
+    dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__id", F.monotonically_increasing_id()).checkpoint()
+    task = F.shiftright("__id", 33)
+    lengths = dealt.groupBy(task.alias("__task")).agg(F.count(F.lit(1)).alias("__length"))
+    before = F.sum("__length").over(Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1))
+    starts = lengths.select("__task", F.coalesce(before, F.lit(0)).alias("__start"), F.sum("__length").over(Window.partitionBy()).alias("total"))
+    return dealt.withColumn("__task", task).join(F.broadcast(starts), "__task").withColumn(
+        "position", F.col("__start") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))).drop("__task", "__id", "__start")
+
+
 def race_positions(rows: DataFrame) -> DataFrame:
     """Distinct races of ``rows`` with their 1-based position in
     (year, round, series_id) order, and the number of races ``R``."""
-    races = rows.select(*RACE).distinct()
-    slots = races.groupBy("year", "round").agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.orderBy("year", "round").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slots.select(
-        "year", "round",
-        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
-        F.sum("__n").over(Window.partitionBy()).alias("R"),
-    )
-    in_slot = Window.partitionBy("year", "round").orderBy("series_id")
-    return races.join(F.broadcast(offsets), ["year", "round"]).select(
-        *RACE, (F.col("__offset") + F.row_number().over(in_slot)).alias("position"), "R"
-    )
+    placed = in_order(rows.select(*RACE).distinct(), "year", "round", "series_id")
+    return placed.select(*RACE, (F.col("position") + 1).alias("position"), F.col("total").alias("R"))
 
 
 def race_time_folds(rows: DataFrame, k: int = 5) -> DataFrame:
@@ -58,26 +64,8 @@ def race_time_folds(rows: DataFrame, k: int = 5) -> DataFrame:
 def tail_holdout(features: DataFrame, share: float = 0.8) -> DataFrame:
     """Rows at 0-based positions floor(share x n) and after, in the order
     year, round, series_id, team, driver_abbr.  It may split a race."""
-    per_race = features.groupBy(*RACE).agg(F.count(F.lit(1)).alias("__rows"))
-    slots = per_race.groupBy("year", "round").agg(F.sum("__rows").alias("__slot_rows"))
-    earlier = Window.orderBy("year", "round").rowsBetween(Window.unboundedPreceding, -1)
-    slot_offsets = slots.select(
-        "year", "round",
-        F.coalesce(F.sum("__slot_rows").over(earlier), F.lit(0)).alias("__slot_offset"),
-        F.sum("__slot_rows").over(Window.partitionBy()).alias("__n"),
-    )
-    in_slot = Window.partitionBy("year", "round").orderBy("series_id").rowsBetween(Window.unboundedPreceding, -1)
-    race_offsets = per_race.join(F.broadcast(slot_offsets), ["year", "round"]).select(
-        *RACE, "__n",
-        (F.col("__slot_offset") + F.coalesce(F.sum("__rows").over(in_slot), F.lit(0))).alias("__race_offset"),
-    )
-    in_race = Window.partitionBy(*RACE).orderBy(F.col("team").asc_nulls_first(), "driver_abbr")
-    placed = features.join(race_offsets, RACE).withColumn(
-        "__pos", F.col("__race_offset") + F.row_number().over(in_race) - 1
-    )
-    return placed.where(F.col("__pos") >= F.floor(F.col("__n") * share)).select(
-        *RACE, "driver_abbr", "team"
-    )
+    placed = in_order(features.select(*RACE, "driver_abbr", "team"), "year", "round", "series_id", F.col("team").asc_nulls_first(), "driver_abbr")
+    return placed.where(F.col("position") >= F.floor(F.col("total") * share)).select(*RACE, "driver_abbr", "team")
 
 
 def class_balance(features: DataFrame, label: str = "top3_finish") -> DataFrame:

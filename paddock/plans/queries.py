@@ -162,7 +162,7 @@ def circuit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptation_score(spark: SparkSession, data_dir: str) -> DataFrame:
     e = Workspace(spark, data_dir).entries()
-    return feat.adaptation_score(e, feat.form_backfill(e)).select(*KEY, "adaptation_score")
+    return feat.adaptation_score(feat.form_backfill(e)).select(*KEY, "adaptation_score")
 
 
 def driver_circuit_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +358,8 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = lines.select("target_id", "line_no", *RACE, "top3")
     last = Window.partitionBy("series_id", "driver_abbr").orderBy("year", "round").rowsBetween(-ws.rules.form_window, -1)
     stops = entries.select(*KEY, F.avg("pit_stop_count").over(last).alias("pit_stop_count"))
-    rows = f.join(labels, ["target_id", "line_no"]).join(stops, KEY, "left")
+    checkpoint_dir(spark)
+    rows = f.join(labels, ["target_id", "line_no"]).join(stops, KEY, "left").checkpoint()
     return asof.fill_with_earlier_medians(rows, list(FEATURES)).select(
         *RACE, "driver_abbr", "team", *FEATURES,
         F.col("top3").alias("top3_finish"),
@@ -594,7 +595,7 @@ def predict_grid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     given = import_grid_uploads(spark, data_dir)
     events = ingest.unique_calendar(ws.raw.calendar).select(*RACE, "event_name")
     lines, targets, history = uploads.scoring_inputs(files, given, events, ws.entries())
-    scores = feat.adaptation_score(history, feat.form_backfill(history, ws.rules), ws.rules) \
+    scores = feat.adaptation_score(feat.form_backfill(history, ws.rules), ws.rules) \
         .select(*KEY, "team", "adaptation_score")
     f = asof.scoring_features(lines, targets, history, ws.raw.circuits, scores, ws.rules)
     own = given.select(F.col("upload_id").alias("target_id"), "line_no", *RACE,

@@ -67,7 +67,7 @@ def forecast_next_races(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = grids.best_known_grids(events, ws.raw.grids, ws.raw.calendar, qualifying, results) \
         .withColumn("target_id", F.col("series_id")).checkpoint()
     past = results.join(events.select("series_id"), "series_id", "left_semi")
-    scores = feat.adaptation_score(past, feat.form_backfill(past, ws.rules), ws.rules).select(*KEY, "team", "adaptation_score")
+    scores = feat.adaptation_score(feat.form_backfill(past, ws.rules), ws.rules).select(*KEY, "team", "adaptation_score")
     f = asof.scoring_features(lines, events.withColumn("target_id", F.col("series_id")), past, ws.raw.circuits, scores, ws.rules)
     ranked = ranking.round_probabilities(ranking.rank_field(bundle.score(f), ["target_id"]))
     return ws.store.write_table("next_races", ranked.withColumnRenamed("target_id", "series_id").join(events, "series_id")

@@ -7,7 +7,9 @@ receives the job's filters (``PushedFilters``) directly.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +57,19 @@ class RawTables:
     def files_version(self, name: str) -> str:
         """Changes whenever a file of the table is added, removed or rewritten.
 
-        Only the files' paths, sizes and times are read; each is read once per object.
+        Only the files' paths, sizes and times are read, folder by folder; each table is listed once per object.
         """
         if name not in self._versions:
-            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                     .load(table_path(self.data_dir, name, self.fmt)))
-            seen = files.agg(F.count("path"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
-            self._versions[name] = "-".join(map(str, seen.first()))
+            jvm, seen = self.spark.sparkContext._jvm, hashlib.sha256()
+            folders = [jvm.org.apache.hadoop.fs.Path(table_path(self.data_dir, name, self.fmt))]
+            files = folders[0].getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            for folder in folders:
+                found = files.listStatus(folder)
+                listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
+                seen.update(re.sub(r"access_time=\d+", "", listing).encode())
+                if "isDirectory=true" in listing:
+                    folders += [f.getPath() for f in found if f.isDirectory()]
+            self._versions[name] = seen.hexdigest()
         return self._versions[name]
 
 

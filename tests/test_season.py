@@ -113,7 +113,31 @@ def test_adaptation_before_a_race_equals_a_store_that_ends_there(spark):
     for last in (1, 2, 3, 4):
         history = entries.where((F.col("year") < 2026) | (F.col("round") < last))
         targets = spark.createDataFrame([(s, s, 2026, last) for s in (1, 2)], "target_id long, series_id long, year int, round int")
-        scores = adaptation_score(history, form_backfill(history))
+        scores = adaptation_score(form_backfill(history))
         for r in asof.latest_adaptation(targets, scores, history).collect():
             expected[r.target_id, last, r.team] = r.adaptation_score
     assert got == pytest.approx(expected) and any(expected.values())
+
+
+@pytest.mark.parametrize("point_in_time", [False, True])
+def test_scoring_takes_the_values_of_the_single_lookups(spark, point_in_time):
+    places = [(1, "A", 4.0), (1, "B", None), (2, "A", None), (2, "C", 3.0), (3, "B", None), (3, "C", 5.0), (4, "A", 2.0), (4, "D", 8.0)]
+    history = rows(spark, ENTRIES, *[
+        {**result(series, r, d, p and p + series, year=year, team={"A": "Red", "B": None, "C": "Red"}.get(d, "Blue")),
+         "event_name": f"event {r % 2}", "grid_position": p} for series in (1, 2) for year in (2024, 2026) for r, d, p in places])
+    circuits = spark.createDataFrame([("event 0", 2, 0.7)], "event_name string, circuit_type int, overtake_difficulty double")
+    targets = spark.createDataFrame([(f"{s}/{y}/{r}", s, y, r, f"event {r % 2}") for s in (1, 2, 3) for y, r in ((2024, 1), (2025, 2), (2026, 1), (2026, 3), (2026, 5))],
+                                    "target_id string, series_id long, year int, round int, event_name string")
+    drivers = spark.createDataFrame([(i, d * 3, t, None, -0.1) for i, (d, t) in enumerate([("A", "Red"), ("B", None), ("C", "Blue"), ("D", "New"), ("A", "Red")])],
+                                    "line_no int, driver_abbr string, team string, grid_position double, gap_to_pole_s double")
+    lines = targets.select("target_id").join(drivers)
+    scores = adaptation_score(form_backfill(history))
+    got = asof.scoring_features(lines, targets, history, circuits, scores, point_in_time=point_in_time, fill=None)
+    want = (lines.select("target_id", "line_no", "driver_abbr", "team")
+            .join(asof.form_as_of(targets, lines, history), ["target_id", "driver_abbr"], "left")
+            .join(asof.constructor_rank_as_of(targets, history, point_in_time).drop("points"), ["target_id", "team"], "left")
+            .join(asof.latest_adaptation(targets, scores, history, point_in_time=point_in_time), ["target_id", "team"], "left")
+            .join(asof.circuit_history(targets, history, lines, point_in_time), ["target_id", "driver_abbr"], "left")
+            .fillna(0.0, ["adaptation_score"]).fillna(10.0, ["driver_circuit_avg_pos"]))
+    got = got.select(*want.columns)
+    assert got.count() == 75 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
