@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 # Unicode white space, which is narrower than what str.split() splits on.
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # A word of Latin letters with marks behind it, which needs lower-casing only.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:$%&*#|]*)")
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:$%&*#|]*)")
 KNOWN_CHUNKS = 300_000
 
 
@@ -51,7 +51,7 @@ class Splitter:
         self.between = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
     def pieces(self, chunk: str) -> list[str | int]:
-        plain = _PLAIN.fullmatch(chunk)
+        plain = PLAIN_WORD.fullmatch(chunk)
         if plain:
             word, marks = plain.groups()
             word = word.lower()

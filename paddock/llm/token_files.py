@@ -13,7 +13,8 @@ chunk holds.
 
 from __future__ import annotations
 
-import struct
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.pieces import Remembered, Splitter, chunks
+from paddock.llm.pieces import KNOWN_CHUNKS, PLAIN_WORD, Splitter, chunks
 from paddock.llm.wordhash import slices
 
 BLOCK_IDS = 1 << 16
@@ -46,17 +47,51 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
-def _store(source, end_id: int):
-    def run(batches):
-        from tokenizers import Tokenizer
+class Recent(dict):
+    """Results by key, computed when missing; when full, keys not asked for since it last was are forgotten."""
+
+    def __init__(self, make: Callable, limit: int = KNOWN_CHUNKS):
+        super().__init__()
+        self.make, self.limit, self.older = make, limit, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.limit:
+            self.older = self.copy()
+            self.clear()
+        self[key] = value
+        return value
+
+
+@lru_cache(maxsize=1)
+def chunk_encoder(tokenizer_json: str) -> Recent:
+    """The ids of any blank-separated chunk, as bytes.  A worker keeps what it knows for its next tasks."""
+    from tokenizers import Tokenizer
+
+    splitter, tokenizer = Splitter(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    tokenize, plain = tokenizer.model.tokenize, PLAIN_WORD.fullmatch
+    stored = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
-        splitter, model = Splitter(source.value), Tokenizer.from_str(source.value).model
-        def stored(piece: str | int) -> bytes:
-            ids = [piece] if isinstance(piece, int) else [t.id for t in model.tokenize(piece)]
-            return struct.pack(f"<{len(ids)}I", *ids)
+    def encoded(piece: str | int) -> bytes:
+        return stored[piece] if isinstance(piece, int) else b"".join([stored[t.id] for t in tokenize(piece)])
 
-        by_piece = Remembered(stored)
-        known = Remembered(lambda chunk: b"".join([by_piece[p] for p in splitter.pieces(chunk)]))
+    by_piece = Recent(encoded)
+
+    def chunk_bytes(chunk: str) -> bytes:
+        found = plain(chunk)     # most chunks, which are worth a shorter way
+        if found and found[1].isascii():
+            word, marks = found.groups()
+            return by_piece[word.lower()] + by_piece[marks] if marks else by_piece[word.lower()]
+        return b"".join([by_piece[p] for p in splitter.pieces(chunk)])
+
+    return Recent(chunk_bytes)
+
+
+def _store(source, end_id: int):
+    def run(batches):
+        known = chunk_encoder(source.value)
         end = np.array([end_id], "<u4").tobytes()
         shard, chunk = TaskContext.get().partitionId(), 0
         docs, texts = [], []
