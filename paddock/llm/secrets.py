@@ -37,11 +37,13 @@ KINDS = {
     "hex": (re.compile(b"[0-9a-f]{16,}"), 0, 16),
 }
 _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
+# An escape may itself be escaped any number of times, as in %2541; that is undone in one go.
 _ESCAPES = {
-    b"%": re.compile(rb"(?:%[0-9A-Fa-f]{2})+"),
-    b"\\": re.compile(rb"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u\{[0-9A-Fa-f]{1,6}\})+"),
-    b"&#": re.compile(rb"(?:&#[0-9]{1,7};)+|(?:&#[xX][0-9A-Fa-f]{1,6};)+"),
+    b"%": re.compile(rb"(?:%(?:25)*[0-9A-Fa-f]{2})+"),
+    b"\\": re.compile(rb"(?:\\(?:u005[cC])*u[0-9A-Fa-f]{4})+|(?:\\(?:x5[cC])*x[0-9A-Fa-f]{2})+|(?:\\u\{[0-9A-Fa-f]{1,6}\})+"),
+    b"&#": re.compile(rb"(?:&#(?:38;#)*[0-9]{1,7};)+|(?:&#(?:[xX]26;#)*[xX][0-9A-Fa-f]{1,6};)+"),
 }
+_AGAIN = re.compile(rb"(?<=\\)(?:u005[cC](?=u)|x5[cC](?=x))+|(?<=&#)(?:(?:38|[xX]26);#)+")
 _BASE64 = re.compile(rb"[A-Za-z0-9+/_-]{22,}={0,2}")     # 22 letters hold the shortest secret
 # The same over several lines.  A line that goes on after the letters is prose, unless padding ends them.
 _WRAPPED = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++"
@@ -112,7 +114,8 @@ def find_secrets(text: bytes | mmap.mmap) -> Iterator[tuple[str, int, int]]:
 
 def _unescape(sign: bytes, run: bytes) -> bytes:
     if sign == b"%":
-        return binascii.unhexlify(run.replace(b"%", b""))
+        return binascii.unhexlify(b"".join([part[-2:] for part in run.split(b"%")]))
+    run = _AGAIN.sub(b"", run)
     base = 10 if sign == b"&#" and run[2] not in b"xX" else 16
     codes = [int(c, base) for c in re.findall(rb"[0-9A-Fa-f]+", re.sub(rb"\\u|\\x|&#[xX]?", b" ", run))]
     return bytes(c if c < 256 else 63 for c in codes)
