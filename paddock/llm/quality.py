@@ -100,23 +100,35 @@ def train(texts: list[str | None], labels: list[int]) -> QualityModel:
     return QualityModel(vectors @ (layer[1] - layer[0]), float(bias[1] - bias[0]))
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> DataFrame:
+    """At most ``SAMPLE_ROWS`` documents labelled 0 or 1, chosen by a hash of ``doc_id``."""
+    chosen = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    if learn is not None:
+        chosen = chosen.where(learn)
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .where(F.length("text") <= SAMPLE_CHARACTERS).select(F.col("doc_id").cast("long"), "text", "quality"))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> QualityModel:
     """Train on documents whose label ``quality`` is 0 or 1.
 
     ``docs`` needs ``doc_id, text``, ``labels`` needs ``doc_id, quality``; ``learn``
-    is a condition on ``doc_id`` that keeps rows for testing.  At most
-    ``SAMPLE_ROWS`` labelled rows are used, chosen by a hash of ``doc_id``.  Without
-    any, every text scores 0.5.
+    is a condition on ``doc_id`` that keeps rows for testing.  The sample is that of
+    :func:`training_sample`.  Without any row, every text scores 0.5.
     """
-    chosen = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
-    if learn is not None:
-        chosen = chosen.where(learn)
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text", "quality").toArrow())
-    order = np.argsort(rows.column("doc_id").to_numpy(), kind="stable")
-    texts, marks = rows.column("text").to_pylist(), rows.column("quality").to_pylist()
-    return train([texts[i] for i in order], [marks[i] for i in order])
+    def learn_all(batches):
+        table = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("quality", pa.int32())]))
+        order = np.argsort(table.column("doc_id").to_numpy(), kind="stable")
+        texts, marks = table.column("text").to_pylist(), table.column("quality").to_pylist()
+        model = train([texts[i] for i in order], [marks[i] for i in order])
+        yield pa.record_batch({"margins": [model.margins.astype("<f4").tobytes()], "bias": [model.bias]})
+
+    # The sample is bounded, so one task can learn from it; the caller gets the weights only.
+    learned = training_sample(docs, labels, learn).repartition(1).mapInArrow(learn_all, "margins binary, bias double").first()
+    if learned is None:
+        return QualityModel(np.zeros((len(RUNS) + 2) << BUCKET_BITS, np.float32), 0.0)
+    return QualityModel(np.frombuffer(learned["margins"], "<f4"), learned["bias"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *keep_columns: str) -> DataFrame:
