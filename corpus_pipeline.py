@@ -18,10 +18,18 @@ from paddock.llm.secrets import scan_secrets
 from paddock.llm.tables import corpus_table, keep
 
 
+def neutral_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with names that no operator uses for what it adds, and the way back."""
+    back = {f"column_{i}": c for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.withColumnsRenamed({c: name for name, c in back.items()}), back
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = fit_quality(docs, corpus_table(spark, data_dir, "labels"))
-    return score_quality(docs, model, *docs.columns).where(F.col("score") >= QUALITY_THRESHOLD).select(*docs.columns)
+    named, back = neutral_names(docs)
+    good = score_quality(named, model, *named.columns).where(F.col("score") >= QUALITY_THRESHOLD)
+    return good.select(*named.columns).withColumnsRenamed(back).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,9 +40,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets, plain or encoded, in the texts."""
-    rest = [c for c in docs.columns if c != "text"]
-    masked = scan_secrets(docs, *rest).withColumnRenamed("redacted", "text")
-    if "n_chars" in rest:
+    named, back = neutral_names(docs)
+    masked = scan_secrets(named, *back).drop("spans").withColumnRenamed("redacted", "text").withColumnsRenamed(back)
+    if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(*docs.columns)
 
@@ -46,7 +54,9 @@ def repeat_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """
     times = mix_sources(docs).select("doc_id", "times").dropDuplicates(["doc_id"])
     turns = F.explode(F.expr("array_repeat(0, coalesce(times, 1))"))
-    return docs.join(times, "doc_id", "left").select(*docs.columns, turns.alias("turn")).select(*docs.columns)
+    named, back = neutral_names(docs)
+    taken = named.join(times, "doc_id", "left").select(*named.columns, turns.alias("turn"))
+    return taken.drop("turn").withColumnsRenamed(back).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
