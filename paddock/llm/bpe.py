@@ -23,7 +23,7 @@ from paddock.llm.wordhash import slices
 
 WORD_END = "</w>"
 _END = "\n"     # stands for the word end; never a byte letter
-KNOWN_PAIRS = 1_000_000
+KNOWN_PAIRS = 250_000
 
 
 class PrefixEncoder:
