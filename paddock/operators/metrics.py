@@ -92,6 +92,16 @@ def average_precision(df: DataFrame, score: str, label: str, by: list[str] | Non
     )
 
 
+def ap_within(df: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
+    """Step-wise average precision (``ap``) of many small groups, such as races; null without positives.
+
+    A group is ranked in one task; for large groups see :func:`average_precision`."""
+    at_least = Window.partitionBy(*by).orderBy(F.desc(score))      # equal scores share a threshold
+    precision = F.avg(F.col(label).cast("double")).over(at_least)
+    return df.select(*by, F.when(F.col(label) == 1, precision).alias("precision")) \
+        .groupBy(*by).agg(F.avg("precision").alias("ap"))
+
+
 def roc_curve(df: DataFrame, score: str, label: str, by: list[str] | None = None) -> DataFrame:
     """False and true positive rates at every distinct score, with the
     trapezoid area from (0, 0) to (1, 1) on every row."""

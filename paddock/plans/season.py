@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.config import FEATURES
+from paddock.config import DEFAULT_RULES, FEATURES, Rules
 from paddock.operators import asof, grids, history, ingest, models, ranking, reports
 from paddock.operators import features as feat
 from paddock.plans import intake
@@ -108,6 +108,17 @@ def predict_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.season_outlook(forecasts, reports.driver_standings(entries).where(this_season))
 
 
+def inputs_at_start(targets: DataFrame, lines: DataFrame, entries: DataFrame, circuits: DataFrame,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The model's inputs for races already run, had their grids been scored when only
+    the series' earlier races were stored."""
+    scored = asof.scoring_features(lines, targets, entries, circuits, asof.point_in_time_adaptation(entries, rules), rules,
+                                   point_in_time=True)
+    return scored.drop("adaptation_score").select("target_id.*", "*").drop("target_id") \
+        .join(asof.adaptation_before_each_race(entries, rules), [*RACE, "team"], "left") \
+        .fillna(0.0, ["adaptation_score"])
+
+
 def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the model's inputs differ between training and scoring, over all past entries.
 
@@ -115,12 +126,7 @@ def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     series' earlier races were stored."""
     ws = Workspace(spark, data_dir)
     entries = ws.entries()
-    targets, lines = race_targets(entries)
-    scored = asof.scoring_features(lines, targets, entries, ws.raw.circuits,
-                                   asof.point_in_time_adaptation(entries, ws.rules), ws.rules, point_in_time=True)
-    scored = scored.drop("adaptation_score").select("target_id.*", "*") \
-        .join(asof.adaptation_before_each_race(entries, ws.rules), [*RACE, "team"], "left") \
-        .fillna(0.0, ["adaptation_score"])
+    scored = inputs_at_start(*race_targets(entries), entries, ws.raw.circuits, ws.rules)
     return reports.feature_skew(ws.features(), scored, FEATURES)
 
 
