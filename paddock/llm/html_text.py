@@ -53,6 +53,7 @@ _SELECTOR = re.compile(r"([A-Za-z][\w-]*+|\*)?((?:[.#][\w-]++)*+)")
 _SEEN = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
 WIDE = 40       # longer cells don't widen their column
 INDENT = "  "
+HELD = 200      # columns that cells of earlier rows may take; further cells take their own row only
 BLANKS = 50     # a table with so many times more blanks than text is not aligned
 DEEPEST = 20    # lists nested deeper are indented no further
 
@@ -183,7 +184,7 @@ class Table:
             self.rows[-1][self.next] = cell
             fits = columns == 1 and len(cell) <= WIDE
             self.widths[self.next] = max(self.widths.get(self.next, 0), len(cell) * fits)
-        if rows > 1:
+        if rows > 1 and len(self.held) + columns <= HELD:
             self.held |= dict.fromkeys(range(self.next, self.next + columns), rows - 1)
         self.next += columns
 
