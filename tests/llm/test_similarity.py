@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import ngram_join
+from paddock.llm import embedding_dedup, ngram_join
 from paddock.llm.components import connected
 from paddock.llm.embedding_dedup import embedding_near_duplicates
 from paddock.llm.nearest import nearest_neighbours
@@ -84,6 +84,38 @@ def test_vector_links_equal_all_pairs(spark, vectors):
         assert r.kept == (r.component_id == i)
 
 
+def test_vectors_meet_as_many_others_in_large_tables():
+    assert embedding_dedup.hashing(5000, 0.98) == (16, 8)
+    draw = np.random.Generator(np.random.PCG64(2))
+    for count in (5_000, 20_000, 80_000):
+        tables, cells = embedding_dedup.hashing(count, 0.98)
+        unit = draw.standard_normal((count, 48))
+        unit /= np.linalg.norm(unit, axis=1)[:, None]
+        buckets = embedding_dedup._buckets(unit, tables, cells)
+        members = [np.unique(column, return_counts=True)[1] for column in buckets.T]
+        assert sum((m * (m - 1)).sum() for m in members) / count < 100
+        near = unit[:2000] + draw.standard_normal((2000, 48)) * 0.2 / 48 ** 0.5
+        near /= np.linalg.norm(near, axis=1)[:, None]
+        similar = (near * unit[:2000]).sum(axis=1) >= 0.98
+        met = (embedding_dedup._buckets(near, tables, cells) == buckets[:2000]).any(axis=1)
+        assert similar.sum() > 500 and met[similar].mean() > 0.998
+
+
+def test_links_across_the_parts_of_a_large_bucket(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PART_ROWS", 50)
+    draw = np.random.Generator(np.random.PCG64(3))
+    centres = draw.standard_normal((3, 24))
+    rows = np.float32(np.repeat(centres, 200, axis=0) + draw.normal(0, 0.12, (600, 24)))
+    unit = rows / np.linalg.norm(rows.astype(float), axis=1)[:, None]
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    frame = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r for r in embedding_near_duplicates(frame).collect()}
+    want = classes(range(600), np.argwhere(linked).tolist())
+    assert {i: r.component_id for i, r in got.items()} == want
+    assert 0.999 * linked.sum() <= sum(r.n_links for r in got.values()) <= linked.sum()
+
+
 def test_nearest_neighbours_equal_brute_force(spark, vectors):
     frame, rows, _ = vectors
     able = {**dict(enumerate(rows)), frame.count() - 1: rows[1]}
