@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import shutil
 
@@ -10,9 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paddock.plans import queries
+from paddock.plans.workspace import Workspace
+from paddock.session import apply_settings
 from paddock.sources.landed import LandedResults
-from paddock.sources.schemas import ENTRY_FEED
-from paddock.streaming.jobs import stream_rounds
+from paddock.sources.schemas import ENTRY_FEED, LAPS
+from paddock.sources.store import Store
+from paddock.streaming.jobs import stream_lap_stats, stream_rounds
 
 
 def test_new_results_reach_the_training_rows(spark, data_root, tmp_path):
@@ -67,3 +71,23 @@ def test_new_sessions_and_files_reach_the_results(spark, data_root, tmp_path):
     got, want = queries.append_new_rounds(spark, part), queries.append_new_rounds(spark, whole)
     assert got.count() > before and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert queries.race_calendar(spark, part).where("completed").count() == got.select("series_id", "year", "round").distinct().count()
+
+
+def test_the_laps_of_a_round_share_a_file(spark, tmp_path):
+    values = {"year": 2026, "round": 9, "session": "R", "lap_time_ms": 90000}
+    rows = [tuple({**values, "series_id": i // 50, "driver_number": str(i % 5), "lap_number": i % 50}.get(f.name) for f in LAPS)
+            for i in range(2000)]
+    spark.createDataFrame(rows, LAPS).write.parquet(str(tmp_path / "landing"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)      # as if there were a task's worth of each series
+    try:
+        got = stream_lap_stats(spark, str(tmp_path / "landing"), Store(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"))
+        assert got.count() == 200
+    finally:
+        apply_settings(spark)
+    assert len(glob.glob(f"{tmp_path}/store/lap_rows/*/year=2026/round=9/*.parquet")) == 1
+
+
+def test_a_task_takes_a_small_share_of_a_shuffle(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    Workspace(spark, str(tmp_path))
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
