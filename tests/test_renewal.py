@@ -91,3 +91,14 @@ def test_a_task_takes_a_small_share_of_a_shuffle(spark, tmp_path):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     Workspace(spark, str(tmp_path))
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+
+
+def test_shuffles_follow_what_has_landed(spark, sf_dir, monkeypatch):
+    laps = os.path.getsize(f"{sf_dir}/laps.parquet")
+    monkeypatch.setattr("paddock.session.PARTITION_BYTES", laps // 20)
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    Workspace(spark, sf_dir)
+    assert int(spark.conf.get(parts)) >= 20
+    monkeypatch.undo()
+    Workspace(spark, sf_dir)
+    assert spark.conf.get(parts) == spark.conf.get("spark.sql.shuffle.partitions")
