@@ -85,3 +85,30 @@ def test_a_fit_has_the_trees_of_its_settings_whatever_the_row_order(spark):
     fits = [models.fit_member(r, "balanced", settings).stages[-1] for r in (rows, rows.orderBy(F.desc("driver_abbr")).repartition(3))]
     assert [f.getNumTrees for f in fits] == [4, 4]
     assert fits[0].toDebugString.split("\n")[1:] == fits[1].toDebugString.split("\n")[1:]
+
+
+def test_a_fit_takes_its_rows_in_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        taken.add(1)
+        return value
+
+    rows = spark.range(40).select(
+        F.lit(1).alias("series_id"), F.lit(2025).alias("year"), (F.col("id") / 10).cast("int").alias("round"),
+        F.col("id").cast("string").alias("driver_abbr"), F.lit(1.0).alias("sample_weight"),
+        (F.col("id") % 10 < 3).cast("int").alias("top3_finish"),
+        *[F.udf(count, "double")(F.col("id").cast("double")).alias(f) if f == "grid_position" else F.col("id").cast("double").alias(f)
+          for f in models.FEATURES])
+    models.fit_member(rows, "balanced", models.MemberSettings(trees=2))
+    assert taken.value == 40
+
+
+def test_folds_are_marked_on_the_rows_of_their_races(spark):
+    rows = spark.createDataFrame([(1, 2025, r, d) for r in (1, 2, 3, 4) for d in "AB"], "series_id int, year int, round int, driver_abbr string")
+    folds = spark.createDataFrame([(1, 1, 2025, 1, "train"), (2, 1, 2025, 1, "train"), (1, 1, 2025, 2, "test"), (2, 1, 2025, 2, "train"),
+                                   (2, 1, 2025, 3, "test")], "fold int, series_id int, year int, round int, role string")
+    got = models._with_folds(rows, folds).collect()
+    assert {(r["round"], r.driver_abbr, tuple(sorted(r["__train"])), tuple(r["__test"])) for r in got} == {
+        (n, d, train, test) for n, train, test in ((1, (1, 2), ()), (2, (2,), (1,)), (3, (), (2,))) for d in "AB"}
+    assert len(got) == 6
