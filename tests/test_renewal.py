@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from paddock.plans import queries
 from paddock.plans.workspace import Workspace
-from paddock.session import apply_settings
+from paddock.session import apply_settings, checkpoint_dir, store_root
 from paddock.sources.landed import LandedResults
 from paddock.sources.schemas import ENTRY_FEED, LAPS
 from paddock.sources.store import Store
@@ -102,3 +102,9 @@ def test_shuffles_follow_what_has_landed(spark, sf_dir, monkeypatch):
     monkeypatch.undo()
     Workspace(spark, sf_dir)
     assert spark.conf.get(parts) == spark.conf.get("spark.sql.shuffle.partitions")
+
+
+def test_stored_tables_stay_where_they_are_after_a_checkpoint(spark, monkeypatch):
+    monkeypatch.setattr("paddock.session.STORE_SETTING", "spark.paddock.no.such.setting")      # the store beside the checkpoints
+    before = checkpoint_dir(spark), store_root(spark)
+    assert (checkpoint_dir(spark), store_root(spark)) == before
