@@ -11,6 +11,7 @@ linear in the length of a word.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -94,23 +95,30 @@ class PrefixEncoder:
         return " ".join(map(self.texts.__getitem__, ids))
 
 
-def _encode(source):
-    def run(batches):
-        splitter, encoder = Splitter(source.value), PrefixEncoder(source.value)
-        by_piece = Remembered(encoder.encode)
+@lru_cache(maxsize=1)
+def chunk_encoder(tokenizer_json: str) -> tuple[PrefixEncoder, Remembered]:
+    """An encoder, and the ids of any blank-separated chunk as bytes.
+
+    A worker keeps both for its next tasks; one of each to a task would add up in its memory.
+    """
+    splitter, encoder = Splitter(tokenizer_json), PrefixEncoder(tokenizer_json)
 
-        def make(chunk):
-            ids = [i for p in splitter.pieces(chunk) for i in ([p] if isinstance(p, int) else by_piece[p])]
-            return np.array(ids, np.int32).tobytes(), encoder.decode(ids)
+    def encoded(piece: str | int) -> bytes:
+        return np.array([piece] if isinstance(piece, int) else encoder.encode(piece), np.int32).tobytes()
 
-        known = Remembered(make)
+    by_piece = Remembered(encoded)
+    return encoder, Remembered(lambda chunk: b"".join([by_piece[p] for p in splitter.pieces(chunk)]))
+
+
+def _encode(source):
+    def run(batches):
+        encoder, known = chunk_encoder(source.value)
         for whole in batches:
             for batch in slices(whole, "text"):
                 ids, texts = [], []
                 for text in batch.column("text").to_pylist():
-                    found = [known[c] for c in chunks(text or "")]
-                    ids.append(b"".join([f[0] for f in found]))
-                    texts.append(" ".join([f[1] for f in found]))
+                    ids.append(b"".join([known[c] for c in chunks(text or "")]))
+                    texts.append(encoder.decode(np.frombuffer(ids[-1], np.int32).tolist()))
                 ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 rest = [c for c in batch.schema.names if c != "text"]

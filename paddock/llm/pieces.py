@@ -45,7 +45,9 @@ class Splitter:
         steps = [s["type"] for s in spec["normalizer"]["normalizers"]]
         if steps != ["NFC", "Replace", "Lowercase"] or spec["model"]["end_of_word_suffix"] != "</w>":
             raise ValueError("not a lower-casing BPE tokenizer with word ends")
-        rules = Tokenizer.from_str(tokenizer_json)
+        # The vocabulary takes most of a tokenizer's memory and has no part in the splitting.
+        bare = {**spec, "model": {**spec["model"], "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        rules = Tokenizer.from_str(json.dumps(bare))
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.between = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
